@@ -14,6 +14,7 @@ from recordflow.functions import field, split_literal, strict_int, strip_cr
 
 # Employee record layout: id, name, age, gender, salary; age and salary are integers.
 EMPLOYEE_COLUMNS = ("id", "name", "age", "gender", "salary")
+EMPLOYEE_SCHEMA = "struct<id:string,name:string,age:int,gender:string,salary:int>"
 
 
 def file_separator(path: Column | str) -> Column:
@@ -51,8 +52,23 @@ def with_employee(lines: DataFrame, path: str = "path", line: str = "line") -> D
 
 
 def parse_employees(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
-    """Employee lines only, as `keep` columns plus id, name, age, gender, salary."""
-    return with_employee(lines).where("is_employee").select(*keep, *EMPLOYEE_COLUMNS)
+    """Employee lines only, as `keep` columns plus id, name, age, gender, salary.
+
+    The split runs once per line: the record is built as a zero- or one-row
+    array and expanded, instead of a filter that Spark would push below the
+    split and so evaluate it twice.
+    """
+    f = F.col("_fields")
+    age = strict_int(field(f, 3))
+    salary = strict_int(field(f, 5))
+    record = F.struct(
+        field(f, 1).alias("id"), field(f, 2).alias("name"), age.alias("age"), field(f, 4).alias("gender"), salary.alias("salary")
+    )
+    valid = (F.size(f) >= 5) & age.isNotNull() & salary.isNotNull()
+    empty = F.array().cast(f"array<{EMPLOYEE_SCHEMA}>")
+    return lines.select(*keep, employee_fields().alias("_fields")).select(
+        *keep, F.inline(F.when(valid, F.array(record)).otherwise(empty))
+    )
 
 
 def strict_employee_rows(lines: DataFrame) -> DataFrame:
