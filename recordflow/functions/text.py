@@ -78,9 +78,19 @@ def field_or_empty(fields: Column, position: int) -> Column:
 
 
 def split_tokens(c: Column | str, delimiters: str = WHITESPACE_CHARS) -> Column:
-    """Tokens between any of the delimiter characters, empty tokens dropped."""
-    char_class = "[" + "".join("\\" + d if not d.isalnum() else d for d in delimiters) + "]"
-    return F.array_remove(F.split(_col(c), char_class, -1), "")
+    """Tokens between any of the delimiter characters, empty tokens dropped.
+
+    Every delimiter is first mapped to the first one with `translate`, so the
+    split is on a single literal character, which the JVM splits without
+    compiling a regular expression per row.
+    """
+    if not delimiters:
+        raise ValueError("at least one delimiter is needed")
+    c = _col(c)
+    first = delimiters[0]
+    if len(delimiters) > 1:
+        c = F.translate(c, delimiters[1:], first * (len(delimiters) - 1))
+    return F.array_remove(F.split(c, java_regex_quote(first), -1), "")
 
 
 def count_equal_fields(c: Column | str, sep: str, term: str) -> Column:

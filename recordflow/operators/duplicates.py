@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions import strip_cr
+from recordflow.operators.joins import broadcast_if_small
+from recordflow.session import ensure_checkpoint_dir
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
@@ -33,24 +35,31 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
 def resent_files(lines: DataFrame) -> DataFrame:
     """Files that are exact copies of another file: `path`, `original_path`, `lines`.
 
-    Files are grouped by line count and content hashes; the smallest path of a
-    group is its original.  Each other member is then compared line by line
-    with its original only (never all pairs), so the answer is exact for every
-    file the hashes group together.
+    Files are grouped by line count and two content hashes; the smallest path
+    of a group is its original.  The candidate pairs (at most one row per
+    file) are checkpointed so the fingerprint pass runs once, then each copy
+    is compared line by line with its one original only (never all pairs),
+    so the answer is exact whatever the hashes do.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     prints = file_fingerprints(lines)
     originals = prints.groupBy("lines", "_h1", "_h2").agg(F.min("path").alias("original_path"))
-    candidates = prints.join(originals, ["lines", "_h1", "_h2"]).where(F.col("path") != F.col("original_path"))
-    candidates = candidates.select("path", "original_path", "lines")
-    copy_lines = lines.join(candidates, "path").select("path", "original_path", "line_no", "line")
-    original_lines = lines.select(
+    candidates = (
+        prints.join(originals, ["lines", "_h1", "_h2"])
+        .where(F.col("path") != F.col("original_path"))
+        .select("path", "original_path", "lines")
+        .checkpoint(eager=True)
+    )
+    pairs = broadcast_if_small(candidates.select("path", "original_path"))
+    wanted = broadcast_if_small(candidates.select(F.col("original_path").alias("path")).distinct())
+    copy_lines = lines.join(pairs, "path").select("path", "original_path", "line_no", "line")
+    original_lines = lines.join(wanted, "path").select(
         F.col("path").alias("original_path"), "line_no", F.col("line").alias("_original_line")
     )
     compared = copy_lines.join(original_lines, ["original_path", "line_no"], "left")
     mismatches = compared.groupBy("path", "original_path").agg(
         F.sum(F.when(F.col("_original_line").eqNullSafe(F.col("line")), 0).otherwise(1)).alias("_bad")
     )
-    return (
-        candidates.join(mismatches.where(F.col("_bad") == 0), ["path", "original_path"])
-        .select("path", "original_path", "lines")
+    return candidates.join(mismatches.where(F.col("_bad") == 0), ["path", "original_path"]).select(
+        "path", "original_path", "lines"
     )
