@@ -32,7 +32,7 @@ from recordflow.operators import (
 from recordflow.plans.sql import EMPLOYEES_CTE, band_sql, strip_cr_sql
 from recordflow.session import new_output_dir
 from recordflow.sources import BATCH_LABEL_PATH, first_line_value, read_lines, read_table
-from recordflow.streaming.upsert import LatestRowTable
+from recordflow.streaming.jobs import CURRENT_EMPLOYEE_VALUES, current_employee_table
 
 # Gender value matched by the female-only jobs and counted against all others.
 FEMALE = "f"
@@ -299,21 +299,14 @@ SELECT id, name, age, gender, salary, path, line_no FROM (
 WHERE rn = 1
 """
 
-CURRENT_EMPLOYEE_VALUES = ("name", "age", "gender", "salary", "path", "line_no")
-
-
-def current_employee_table(path: str) -> LatestRowTable:
-    """The current-employee table at `path`: one row per id, its latest line in (path, line_no) order."""
-    return LatestRowTable(path, ["id"], list(CURRENT_EMPLOYEE_VALUES), ["path", "line_no"])
-
-
 def employee_current_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the employee files into a persistent current-employee table by id, the
     bulk load first and arriving files after it, and return the final table.
 
     A merge keeps, per id, the line latest in (path, line_no) order, so a late
     file never overwrites a newer line, a re-sent file changes nothing, and a
-    merge replayed after a restart replaces its own output instead of adding to it.
+    merge replayed after a restart writes the same rows again, which the
+    table resolves to one row per id.
     """
     table = current_employee_table(table_dir or new_output_dir(spark, "employee_current"))
     lines = _emp_lines(spark, data_dir)

@@ -1,10 +1,10 @@
 """A persistent table that keeps, per key, the row latest in a given order.
 
-Each merge writes the merged rows as one folder, `batch_id=<n>`, replacing
-only that folder when the same batch is merged again, so replaying a batch
-after a restart neither loses nor doubles rows.  Readers resolve the current
-row per key with a partially aggregated `max_by`, so a merge never rewrites
-rows it did not touch.
+Each merge appends its rows under `batch_id=<n>` and never rewrites or
+deletes earlier output.  Readers resolve the current row per key with a
+partially aggregated `max_by`, so a batch replayed after a failure (which
+writes the same rows again) changes nothing, and a merge never touches rows
+of keys it did not see.
 """
 
 from __future__ import annotations
@@ -40,8 +40,7 @@ class LatestRowTable:
         (
             reduced.select(*self.keys, *self.values)
             .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy(BATCH_COLUMN)
             .parquet(self.path)
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from recordflow.plans import employees, probes, records, staff, text_files, words
+from recordflow.plans import employees, feeds, probes, records, staff, text_files, words
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -56,6 +56,8 @@ CASES = {
     "allowlist_hits_per_name": (probes.allowlist_hits_per_name, probes.ALLOWLIST_HITS_PER_NAME_SQL),
     "sidecar_pair_match_job": (probes.sidecar_pair_match_job, probes.SIDECAR_PAIR_MATCH_SQL),
     "pair_value_mismatches": (probes.pair_value_mismatches, probes.PAIR_VALUE_MISMATCHES_SQL),
+    "late_employee_files": (feeds.late_employee_files, feeds.LATE_EMPLOYEE_FILES_SQL),
+    "record_line_duplicates": (feeds.record_line_duplicates, feeds.RECORD_LINE_DUPLICATES_SQL),
 }
 
 
