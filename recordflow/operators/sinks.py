@@ -43,6 +43,15 @@ def write_text(
     writer.text(path)
 
 
+def split_key_value(value: str = "value", sep: str = "\t") -> tuple[Column, Column]:
+    """A written `key SEP value` line as (key, value), split at the last `sep`,
+    so a key may itself hold the separator."""
+    col = F.col(value)
+    tail = F.substring_index(col, sep, -1)
+    head = col.substr(F.lit(1), F.length(col) - F.length(tail) - F.lit(len(sep)))
+    return head, tail
+
+
 def read_text_lines(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read back text written by `write_text`, splitting at line feeds only."""
     reader = spark.read.option("lineSep", "\n")

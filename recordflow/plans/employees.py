@@ -24,6 +24,7 @@ from recordflow.operators import (
     project_fields,
     read_text_lines,
     resent_files,
+    split_key_value,
     strict_employee_rows,
     with_employee,
     with_position,
@@ -58,12 +59,6 @@ def _latest_salary(emps: DataFrame) -> DataFrame:
     return last_per_key(emps, "name", ["salary"], ["path", "line_no"])
 
 
-def _before_last_tab(value: str = "value") -> tuple:
-    col = F.col(value)
-    tail = F.substring_index(col, "\t", -1)
-    return col.substr(F.lit(1), F.length(col) - F.length(tail) - 1), tail
-
-
 DROP_MALFORMED_EMPLOYEES_SQL = f"""
 WITH {EMPLOYEES_CTE}
 SELECT path, line_no, id, name, age, gender, salary FROM employees
@@ -124,7 +119,7 @@ def highest_salary_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or new_output_dir(spark, "highest_salary")
     best = arg_extreme(_latest_salary(employees(spark, data_dir)), "name", "salary", highest=True)
     write_text(best, out, ["name", "salary"])
-    name, salary = _before_last_tab()
+    name, salary = split_key_value()
     return read_text_lines(spark, out).select(name.alias("name"), salary.cast("int").alias("salary"))
 
 
@@ -155,7 +150,7 @@ def lowest_female_salary_job(spark: SparkSession, data_dir: str, out_dir: str |
     Writes `name TAB salary` and returns it read back."""
     out = out_dir or new_output_dir(spark, "lowest_female_salary")
     write_text(arg_extreme(_female_latest(spark, data_dir), "name", "salary", highest=False), out, ["name", "salary"])
-    name, salary = _before_last_tab()
+    name, salary = split_key_value()
     return read_text_lines(spark, out).select(name.alias("name"), salary.cast("int").alias("salary"))
 
 
@@ -170,7 +165,7 @@ def female_male_count_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     greatest gender value; writes `label TAB n` and returns it read back."""
     out = out_dir or new_output_dir(spark, "female_male_count")
     write_text(match_vs_rest(employees(spark, data_dir), "gender", FEMALE), out, ["label", "n"], order_by=["label"])
-    label, n = _before_last_tab()
+    label, n = split_key_value()
     return read_text_lines(spark, out).select(label.alias("label"), n.cast("long").alias("n"))
 
 
@@ -208,7 +203,7 @@ def banded_max_salary_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or new_output_dir(spark, "banded_max_salary")
     result = banded_max_salary(_banded(spark, data_dir, ".tsv"))
     write_text(result, out, ["gender", "max_salary"], order_by=["gender"], partition_by=["band"])
-    gender, top = _before_last_tab()
+    gender, top = split_key_value()
     back = read_text_lines(spark, out, "value string, band int")
     return back.select("band", gender.alias("gender"), top.cast("int").alias("max_salary"))
 

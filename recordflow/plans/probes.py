@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions import field, split_literal, strict_int, strip_cr
-from recordflow.operators import inner_lookup, joined_line, read_text_lines, semi_join, write_text
+from recordflow.operators import inner_lookup, joined_line, semi_join, write_text
 from recordflow.plans.sql import ALLOW_CTE, NAMES_CTE, PROBES_CTE, strict_int_sql
 from recordflow.session import new_output_dir
 from recordflow.sources import (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators import distinct_tagged, read_text_lines, validity_counts, with_verdict, write_text
+from recordflow.operators import distinct_tagged, read_text_lines, split_key_value, validity_counts, with_verdict, write_text
 from recordflow.plans.sql import RECORDS_CTE
 from recordflow.session import new_output_dir
 from recordflow.sources import read_lines
@@ -45,10 +45,8 @@ def good_bad_count_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Lines per verdict (`Good`, `bad`); writes `status TAB n` ordered by status, returns it read back."""
     out = out_dir or new_output_dir(spark, "good_bad_count")
     write_text(validity_counts(_records(spark, data_dir)), out, ["status", "n"], order_by=["status"])
-    value = F.col("value")
-    return read_text_lines(spark, out).select(
-        F.substring_index(value, "\t", 1).alias("status"), F.substring_index(value, "\t", -1).cast("long").alias("n")
-    )
+    status, n = split_key_value()
+    return read_text_lines(spark, out).select(status.alias("status"), n.cast("long").alias("n"))
 
 
 GOOD_BAD_APPEND_SQL = f"""

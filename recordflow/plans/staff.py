@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions import field_or_empty, split_literal, strip_cr
-from recordflow.operators import NOT_FOUND, joined_line, lookup_join, read_text_lines, write_text
+from recordflow.operators import joined_line, lookup_join, read_text_lines, write_text
 from recordflow.operators.joins import broadcast_if_small
 from recordflow.plans.sql import DEPARTMENTS_CTE, STAFF_CTE
 from recordflow.session import new_output_dir

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators import read_text_lines, term_count, top_k_with_rank, word_counts, write_text
+from recordflow.operators import read_text_lines, split_key_value, term_count, top_k_with_rank, word_counts, write_text
 from recordflow.operators.tokens import explode_tokens
 from recordflow.plans.sql import WHITESPACE_TOKENS_SQL, strip_cr_sql
 from recordflow.session import new_output_dir
@@ -35,14 +35,6 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, data_dir, "token_lines")
 
 
-def _split_last_tab(value: str = "value") -> tuple:
-    """(text before the last tab, text after it) of a written `key TAB count` line."""
-    col = F.col(value)
-    tail = F.substring_index(col, "\t", -1)
-    head = col.substr(F.lit(1), F.length(col) - F.length(tail) - 1)
-    return head, tail
-
-
 WORD_COUNT_SQL = f"""
 SELECT word, count(*)::BIGINT AS n
 FROM (SELECT unnest({WHITESPACE_TOKENS_SQL}) AS word FROM text_lines)
@@ -55,7 +47,7 @@ def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     UTF-8 byte order of the word, and return them as read back: `word`, `n`."""
     out = out_dir or new_output_dir(spark, "word_count")
     write_text(word_counts(_text(spark, data_dir)), out, ["word", "n"], order_by=["word"])
-    word, n = _split_last_tab()
+    word, n = split_key_value()
     return read_text_lines(spark, out).select(word.alias("word"), n.cast("long").alias("n"))
 
 
@@ -135,7 +127,7 @@ def comma_term_count_job(spark: SparkSession, data_dir: str, out_dir: str | None
     No row when the term never occurs."""
     out = out_dir or new_output_dir(spark, "comma_term_count")
     write_text(term_count(_tokens(spark, data_dir), term), out, ["word", "n"])
-    word, n = _split_last_tab()
+    word, n = split_key_value()
     return read_text_lines(spark, out).select(word.alias("word"), n.cast("long").alias("n"))
 
 

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from recordflow.functions import assign_band, split_tokens, strip_cr
 from recordflow.operators import explode_tokens, lookup_join, parse_employees, with_verdict
 from recordflow.operators.records import COUNT_LABELS, TAG_LABELS
+from recordflow.plans.records import CLEAN_OUTPUT, QUARANTINE_OUTPUT
 from recordflow.plans.staff import STAFF_FIELD_NAMES, staff_fields
 from recordflow.sources import LINE_TABLE_SCHEMA
 from recordflow.streaming.upsert import BATCH_COLUMN, LatestRowTable
@@ -193,10 +194,6 @@ def stream_staff_enrichment(lines: DataFrame, departments: DataFrame, out_dir: s
     append_rows(rows, out_dir, checkpoint_dir, "streaming_staff_enrichment")
 
 
-CLEAN_OUTPUT = "clean"
-QUARANTINE_OUTPUT = "quarantine"
-
-
 def stream_record_quarantine(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Append valid record lines under `output=clean` and invalid ones, with their
     reason, under `output=quarantine`."""
