@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions import field, split_literal, strict_int, strip_cr
-from recordflow.operators import inner_lookup, joined_line, semi_join, write_text
+from recordflow.operators import inner_lookup, semi_join, write_text
 from recordflow.plans.sql import ALLOW_CTE, NAMES_CTE, PROBES_CTE, strict_int_sql
 from recordflow.session import new_output_dir
 from recordflow.sources import (
@@ -131,7 +131,7 @@ def sidecar_pair_match_job(spark: SparkSession, data_dir: str, out_dir: str | No
         .where(F.col("_int") == F.col("expected"))
         .select("path", "line_no", "name", F.col("expected").alias("value"), "gender")
     )
-    matched.select(joined_line(["name"]).alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(out)
+    write_text(matched, out, ["name"])
     return matched
 
 

@@ -11,8 +11,9 @@ Two kinds of output:
 
 - Running aggregates (counts, maxima, the current row per key) are kept in
   Spark's state store and published after every micro-batch into a
-  `LatestRowTable`: each batch writes its updated keys under its own batch
-  number, so a batch replayed after a failure replaces its own output.
+  `LatestRowTable`: each batch appends its updated keys under its own batch
+  number, and a batch replayed after a failure appends the same rows again,
+  which readers resolve to one row per key.
 - Row outputs (enriched lines, tagged lines, routed records) go to the file
   sink, whose commit log makes every file's rows appear exactly once.
 
