@@ -14,7 +14,6 @@ from recordflow.functions import field, split_literal, strict_int, strip_cr
 
 # Employee record layout: id, name, age, gender, salary; age and salary are integers.
 EMPLOYEE_COLUMNS = ("id", "name", "age", "gender", "salary")
-EMPLOYEE_SCHEMA = "struct<id:string,name:string,age:int,gender:string,salary:int>"
 
 
 def file_separator(path: Column | str) -> Column:
@@ -29,46 +28,38 @@ def employee_fields(path: Column | str = "path", line: Column | str = "line") ->
     return split_literal(strip_cr(line), file_separator(path), 6)
 
 
+def _employee_record(fields: Column) -> Column:
+    """The typed record of split `fields` with its `is_employee` flag."""
+    age = strict_int(field(fields, 3))
+    salary = strict_int(field(fields, 5))
+    return F.struct(
+        field(fields, 1).alias("id"),
+        field(fields, 2).alias("name"),
+        age.alias("age"),
+        field(fields, 4).alias("gender"),
+        salary.alias("salary"),
+        ((F.size(fields) >= 5) & age.isNotNull() & salary.isNotNull()).alias("is_employee"),
+    )
+
+
 def with_employee(lines: DataFrame, path: str = "path", line: str = "line") -> DataFrame:
     """Add `id`, `name`, `age`, `gender`, `salary` and `is_employee` to every line.
 
     A line is an employee when it has at least five fields and both age and
     salary are strict 32-bit integers.  Text fields are kept as written.
+
+    The split runs once per line: the record is expanded from a one-element
+    array (a generator), which stops Spark from copying the split into every
+    filter or aggregate that reads a parsed field.
     """
-    fields = employee_fields(path, line)
-    return (
-        lines.withColumn("_fields", fields)
-        .withColumn("id", field(F.col("_fields"), 1))
-        .withColumn("name", field(F.col("_fields"), 2))
-        .withColumn("age", strict_int(field(F.col("_fields"), 3)))
-        .withColumn("gender", field(F.col("_fields"), 4))
-        .withColumn("salary", strict_int(field(F.col("_fields"), 5)))
-        .withColumn(
-            "is_employee",
-            (F.size("_fields") >= 5) & F.col("age").isNotNull() & F.col("salary").isNotNull(),
-        )
-        .drop("_fields")
-    )
+    keep = [F.col(c) for c in lines.columns]
+    fields = lines.select(*keep, employee_fields(path, line).alias("_fields"))
+    return fields.select(*keep, F.inline(F.array(_employee_record(F.col("_fields")))))
 
 
 def parse_employees(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
-    """Employee lines only, as `keep` columns plus id, name, age, gender, salary.
-
-    The split runs once per line: the record is built as a zero- or one-row
-    array and expanded, instead of a filter that Spark would push below the
-    split and so evaluate it twice.
-    """
-    f = F.col("_fields")
-    age = strict_int(field(f, 3))
-    salary = strict_int(field(f, 5))
-    record = F.struct(
-        field(f, 1).alias("id"), field(f, 2).alias("name"), age.alias("age"), field(f, 4).alias("gender"), salary.alias("salary")
-    )
-    valid = (F.size(f) >= 5) & age.isNotNull() & salary.isNotNull()
-    empty = F.array().cast(f"array<{EMPLOYEE_SCHEMA}>")
-    return lines.select(*keep, employee_fields().alias("_fields")).select(
-        *keep, F.inline(F.when(valid, F.array(record)).otherwise(empty))
-    )
+    """Employee lines only, as `keep` columns plus id, name, age, gender, salary."""
+    return with_employee(lines).where(F.col("is_employee")).select(*keep, *EMPLOYEE_COLUMNS)
 
 
 def strict_employee_rows(lines: DataFrame) -> DataFrame:

@@ -237,7 +237,7 @@ def age_sorted_employees(spark: SparkSession, data_dir: str, out_dir: str | None
     """Every employee line numbered by age as a number (ties in (path, line_no) order);
     the lines are written as text in that order."""
     out = out_dir or new_output_dir(spark, "age_sorted_employees")
-    lines = with_employee(_emp_lines(spark, data_dir)).where("is_employee")
+    lines = parse_employees(_emp_lines(spark, data_dir), keep=("path", "line_no", "line"))
     lines = lines.select("path", "line_no", *EMPLOYEE_COLUMNS, strip_cr(F.col("line")).alias("text"))
     positioned = with_position(lines, [F.col("age"), F.col("path"), F.col("line_no")])
     positioned.sortWithinPartitions("position").select("text").write.mode("errorifexists").option(
