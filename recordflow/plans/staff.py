@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import field_or_empty, split_literal, strip_cr
 from recordflow.operators import joined_line, lookup_join, read_text_lines, write_text
 from recordflow.operators.joins import broadcast_if_small
-from recordflow.plans.sql import DEPARTMENTS_CTE, STAFF_CTE
+from recordflow.plans.sql import DEPARTMENTS_CTE, STAFF_CTE, strip_cr_sql
 from recordflow.session import new_output_dir
 from recordflow.sources import (
     DEPARTMENTS_PATH,
@@ -211,3 +211,60 @@ def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff lines per looked-up department name, NOT-FOUND included: `dept_name`, `n`."""
     enriched = enrich_staff(read_lines(spark, data_dir, "staff_lines"), department_lookup(spark, data_dir))
     return enriched.groupBy("dept_name").agg(F.count(F.lit(1)).alias("n"))
+
+
+STAFF_PARSE_REPORT_SQL = f"""
+WITH {DEPARTMENTS_CTE},
+flags AS (
+  SELECT path, {strip_cr_sql('line')} = '' AS blank,
+         len(string_split({strip_cr_sql('line')}, chr(9))) AS n_fields,
+         string_split({strip_cr_sql('line')}, chr(9))[7] AS dept_key
+  FROM staff_lines
+)
+SELECT path, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE blank)::BIGINT AS blank_lines,
+       count(*) FILTER (WHERE NOT blank AND n_fields < {STAFF_FIELDS})::BIGINT AS short_lines,
+       count(*) FILTER (WHERE NOT blank AND n_fields >= {STAFF_FIELDS}
+                        AND coalesce(d.dept_name, '') = '')::BIGINT AS unknown_department_lines,
+       count(*) FILTER (WHERE NOT blank AND n_fields >= {STAFF_FIELDS}
+                        AND coalesce(d.dept_name, '') <> '')::BIGINT AS matched_lines
+FROM flags LEFT JOIN departments d ON flags.dept_key = d.dept_id
+GROUP BY path
+"""
+
+
+def staff_parse_report_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed quality per staff file: `lines`, and how many of them are `blank_lines`,
+    `short_lines` (fewer than seven tab fields), `unknown_department_lines` (a
+    seventh field with no department or an empty name) or `matched_lines`; the
+    four parts add up to `lines`.
+
+    Department keys with a name form a size-checked broadcast table, so the
+    staff lines are not shuffled for the lookup; the per-file counts are
+    combined per task before the shuffle, so a file holding a third of all
+    lines is merged from one partial row per task.
+    """
+    text = strip_cr(F.col("line"))
+    lines = read_lines(spark, data_dir, "staff_lines").select(
+        "path", (text == F.lit("")).alias("_blank"), split_literal(text, "\t", STAFF_FIELDS + 1).alias("_fields")
+    )
+    flagged = lines.select(
+        "path",
+        "_blank",
+        (F.size("_fields") >= STAFF_FIELDS).alias("_full"),
+        field_or_empty(F.col("_fields"), STAFF_FIELDS).alias("_key"),
+    )
+    named = broadcast_if_small(
+        department_lookup(spark, data_dir)
+        .where(F.col("dept_name") != F.lit(""))
+        .select(F.col("dept_id").alias("_key"), F.lit(True).alias("_known"))
+    )
+    joined = flagged.join(named, "_key", "left")
+    full = ~F.col("_blank") & F.col("_full")
+    return joined.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("_blank"), 1)).alias("blank_lines"),
+        F.count(F.when(~F.col("_blank") & ~F.col("_full"), 1)).alias("short_lines"),
+        F.count(F.when(full & F.col("_known").isNull(), 1)).alias("unknown_department_lines"),
+        F.count(F.when(full & F.col("_known"), 1)).alias("matched_lines"),
+    )

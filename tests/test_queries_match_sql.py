@@ -50,6 +50,7 @@ CASES = {
     "staff_by_department_write": (staff.staff_by_department_write, staff.STAFF_BY_DEPARTMENT_WRITE_SQL),
     "staff_unmatched_departments": (staff.staff_unmatched_departments, staff.STAFF_UNMATCHED_DEPARTMENTS_SQL),
     "department_headcount": (staff.department_headcount, staff.DEPARTMENT_HEADCOUNT_SQL),
+    "staff_parse_report_per_file": (staff.staff_parse_report_per_file, staff.STAFF_PARSE_REPORT_SQL),
     "load_name_lookup": (probes.name_lookup, probes.LOAD_NAME_LOOKUP_SQL),
     "parse_probes_with_sidecar": (probes.parse_probes_with_sidecar, probes.PARSE_PROBES_SQL),
     "allowlist_probe_filter_job": (probes.allowlist_probe_filter_job, probes.ALLOWLIST_PROBE_FILTER_SQL),
