@@ -10,6 +10,7 @@ from recordflow.operators.parsing import (
     parse_employees,
     project_fields,
     strict_employee_rows,
+    with_column_once,
     with_employee,
 )
 from recordflow.operators.ranking import arg_extreme, range_sorted, top_k_with_rank, with_position
@@ -50,6 +51,7 @@ __all__ = [
     "term_count",
     "top_k_with_rank",
     "validity_counts",
+    "with_column_once",
     "with_employee",
     "with_offsets",
     "with_position",

@@ -28,6 +28,17 @@ def employee_fields(path: Column | str = "path", line: Column | str = "line") ->
     return split_literal(strip_cr(line), file_separator(path), 6)
 
 
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """`df` with column `name` set to `value`, evaluated once per row.
+
+    The value comes out of a generator over a one-element array.  Spark keeps
+    a generator in place, so filters and aggregates above it read the stored
+    value, whereas a plain column would be copied into every pushed-down
+    predicate that uses it and evaluated again there.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def _employee_record(fields: Column) -> Column:
     """The typed record of split `fields` with its `is_employee` flag."""
     age = strict_int(field(fields, 3))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions import split_tokens, strict_int, strip_cr
+from recordflow.operators.parsing import with_column_once
 
 # Verdict labels: counted lines are labelled Good and bad, tagged lines get good or bad appended.
 COUNT_LABELS = ("Good", "bad")
@@ -29,9 +30,9 @@ def with_verdict(
     tokens = split_tokens(F.col(line), sep)
     number = strict_int(F.get(F.col("_tokens"), int_position - 1))
     reason = F.when(F.size("_tokens") < min_tokens, F.lit(TOO_FEW_TOKENS)).when(number.isNull(), F.lit(NOT_INTEGER))
+    stripped = lines.withColumn(line, strip_cr(F.col(line)))
     return (
-        lines.withColumn(line, strip_cr(F.col(line)))
-        .withColumn("_tokens", tokens)
+        with_column_once(stripped, "_tokens", tokens)
         .withColumn("reason", reason)
         .withColumn("is_valid", F.col("reason").isNull())
         .drop("_tokens")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions import field, split_literal, strict_int, strip_cr
-from recordflow.operators import inner_lookup, semi_join, write_text
+from recordflow.operators import inner_lookup, semi_join, with_column_once, write_text
 from recordflow.plans.sql import ALLOW_CTE, NAMES_CTE, PROBES_CTE, strict_int_sql
 from recordflow.session import new_output_dir
 from recordflow.sources import (
@@ -35,7 +35,8 @@ def _cache(spark: SparkSession, data_dir: str) -> DataFrame:
 def probe_fields(lines: DataFrame, delimiter: str) -> DataFrame:
     """Every probe line split on `delimiter` (literal, empty fields kept):
     `path`, `line_no`, `_fields`."""
-    return lines.select("path", "line_no", split_literal(strip_cr(F.col("line")), delimiter).alias("_fields"))
+    fields = split_literal(strip_cr(F.col("line")), delimiter)
+    return with_column_once(lines.select("path", "line_no", "line"), "_fields", fields).drop("line")
 
 
 def probes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,20 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_no_python_evaluation(spark, small, query):
     text = plan(query(spark, small))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        employees.top_earner_per_band_gender,
+        employees.employee_parse_report_per_file,
+        probes.sidecar_pair_match_job,
+        probes.allowlist_hits_per_name,
+        staff.staff_parse_report_per_file,
+    ],
+)
+def test_each_line_is_split_once(spark, small, query):
+    text = plan(query(spark, small))
+    # The broadcast side table is printed after the large table's branch and is split on its own.
+    large_branch = text.split("BroadcastExchange")[0]
+    assert large_branch.count("split(") == 1
