@@ -96,6 +96,7 @@ def test_strict_scan_fails_naming_a_malformed_line(spark, small):
 def test_strict_scan_returns_rows_of_clean_input(spark):
     from recordflow.operators import strict_employee_rows
 
+    # Employee lines made up for the test.
     df = spark.createDataFrame(
         [("/a.csv", 1, "1,Ann,34,f,5000\r"), ("/a.csv", 2, ""), ("/b.tsv", 1, "2\tBo\t20\tm\t7")],
         "path string, line_no bigint, line string",

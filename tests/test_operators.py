@@ -28,6 +28,7 @@ def lines_df(spark, files: dict[str, list[str]]):
 
 
 def test_record_verdicts_and_reasons(spark):
+    # Record lines made up for the test, with deliberately malformed ones.
     cases = {
         "a,+007,b,c": None,
         "a,-2147483648,b,c": None,
@@ -52,6 +53,7 @@ def test_record_verdicts_and_reasons(spark):
 
 
 def test_employee_parsing_by_file_separator(spark):
+    # Employee lines made up for the test, with deliberately malformed ones.
     df = lines_df(
         spark,
         {
