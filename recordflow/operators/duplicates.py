@@ -39,7 +39,9 @@ def resent_files(lines: DataFrame) -> DataFrame:
     of a group is its original.  The candidate pairs (at most one row per
     file) are checkpointed so the fingerprint pass runs once, then each copy
     is compared line by line with its one original only (never all pairs),
-    so the answer is exact whatever the hashes do.
+    so no file that differs from its original is ever reported.  A copy
+    could be missed only if a different file with a smaller path matched
+    its line count and both 64-bit hashes.
     """
     ensure_checkpoint_dir(lines.sparkSession)
     prints = file_fingerprints(lines)

@@ -64,3 +64,11 @@ def test_each_line_is_split_once(spark, small, query):
     # The broadcast side table is printed after the large table's branch and is split on its own.
     large_branch = text.split("BroadcastExchange")[0]
     assert large_branch.count("split(") == 1
+
+
+def test_heavy_words_read_the_text_once(spark, small):
+    df = words.approx_heavy_words(spark, small)
+    df.collect()
+    final = plan(df)
+    # The token total reuses the word-count shuffle instead of scanning the lines again.
+    assert "ReusedExchange" in final
