@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Largest side table, in estimated bytes, that is shipped whole to every task.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -22,11 +22,18 @@ NOT_FOUND = "NOT-FOUND"
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Rows times fixed overhead plus the UTF-8 size of every string column, in one small job."""
+    """Rows times fixed overhead plus the size of every column, in one small job.
+
+    Strings and binaries count their bytes, nested values (arrays, maps,
+    structs) the bytes of their JSON text, and other values 8 bytes each.
+    """
     sizes: list[Column] = [F.lit(16)]
     for f in df.schema.fields:
-        if isinstance(f.dataType, StringType):
-            sizes.append(F.coalesce(F.octet_length(f.name), F.lit(0)))
+        col = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (StringType, BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(col), F.lit(0)))
+        elif isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(F.struct(col))), F.lit(0)))
         else:
             sizes.append(F.lit(8))
     total = sizes[0]

@@ -143,3 +143,23 @@ def test_positions_are_dense_and_follow_the_order(spark):
     by_position = [(r["age"], r["path"], r["line_no"]) for r in sorted(got, key=lambda r: r["position"])]
     assert [r["position"] for r in sorted(got, key=lambda r: r["position"])] == list(range(1, 501))
     assert by_position == sorted(rows)
+
+
+def test_estimated_bytes_counts_every_column(spark):
+    from recordflow.operators import estimated_bytes
+
+    df = spark.createDataFrame([("ab", 1, [1, 2]), (None, None, None)], "s string, i int, a array<int>")
+    # 16 per row, string bytes, 8 per fixed-width value, JSON bytes of nested values ({"a":[1,2]} and {}).
+    assert estimated_bytes(df) == (16 + 2 + 8 + 11) + (16 + 0 + 8 + 2)
+
+
+def test_broadcast_only_within_the_limit(spark):
+    from recordflow.operators import broadcast_if_small
+
+    df = spark.createDataFrame([("k", "v")], "k string, v string")
+
+    def hinted(d):
+        return "broadcast" in d._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(broadcast_if_small(df, limit_bytes=1024))
+    assert not hinted(broadcast_if_small(df, limit_bytes=8))
