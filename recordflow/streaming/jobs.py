@@ -37,8 +37,10 @@ from recordflow.plans.staff import STAFF_FIELD_NAMES, staff_fields
 from recordflow.sources import LINE_TABLE_SCHEMA
 from recordflow.streaming.upsert import BATCH_COLUMN, LatestRowTable
 
-# Files taken per micro-batch when catching up with a backlog.
-FILES_PER_TRIGGER = 16
+# Files taken per micro-batch when catching up with a backlog: large enough that
+# a backlog of many thousands of files takes few batches (each batch has a fixed
+# planning and commit cost), small enough to bound one batch's work.
+FILES_PER_TRIGGER = 1000
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:

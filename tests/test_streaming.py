@@ -80,3 +80,16 @@ def test_replaying_a_merge_does_not_double_it(spark):
     table.merge(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
     table.merge(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
     assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 5), ("b", 2)]
+
+
+def test_word_counts_over_a_backlog_in_one_file_per_batch(spark):
+    landing, out, checkpoint = folders()
+    for rows in DELIVERIES:
+        deliver(spark, landing, rows)
+    # The whole backlog is read in one run, one file per micro-batch.
+    stream_word_counts(landed_lines(spark, landing, files_per_trigger=1), out, checkpoint)
+    want = Counter(w for rows in DELIVERIES for _, _, line, _ in rows for w in line.replace("\t", " ").replace("\r", " ").split(" ") if w)
+    got = {r["word"]: r["n"] for r in current_rows(spark, word_count_table(out), ["word", "n"]).collect()}
+    assert got == dict(want)
+    # Each delivery holds words, so at least one batch per delivery published counts.
+    assert len([p for p in os.listdir(out) if p.startswith("batch_id=")]) >= len(DELIVERIES)
