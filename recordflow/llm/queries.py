@@ -7,14 +7,19 @@ document, piece or hit.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from recordflow.llm.mixing import mix_sources
+from recordflow.llm.packing import document_pieces, packed
 from recordflow.llm.quality import apply_quality_rules
+from recordflow.llm.secrets import scan_versions
 from recordflow.llm.storage import written
 from recordflow.llm.text_block import with_text_columns
+from recordflow.session import new_output_dir
 from recordflow.sources.tables import read_table
 
 
@@ -32,3 +37,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = with_text_columns(docs, "text", lambda block: {"size": block.n_words}, StructType([StructField("size", LongType())]))
     sizes = written(sized.select("doc_id", "source", "size"), "document-sizes")
     return mix_sources(sizes).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, a digest of the three basic kinds, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = scan_versions(docs, new_output_dir(spark, "secret-ledger")).drop("text")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    basic = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(joined(basic), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence of 2048 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = document_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packed(pieces.drop("ids")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
