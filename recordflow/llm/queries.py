@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from recordflow.llm.licenses import LICENSE_NAMES, LICENSE_TEXTS, with_licenses
 from recordflow.llm.mixing import mix_sources
 from recordflow.llm.packing import document_pieces, packed
 from recordflow.llm.quality import apply_quality_rules
@@ -59,3 +60,23 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     pieces = document_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return packed(pieces.drop("ids")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names in every document, and the labels of all licences that names or passages point to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = with_licenses(docs, templates=LICENSE_NAMES + LICENSE_TEXTS)
+    label = F.array(*[F.lit(t.label) for t in LICENSE_NAMES + LICENSE_TEXTS])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: F.element_at(label, s["template"] + 1)))), ",")
+    names = F.filter("licenses", lambda s: s["template"] < len(LICENSE_NAMES))
+    place = lambda end: end(F.transform(names, lambda s: s["start"])).cast("long")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        place(F.array_min).alias("first_word"),
+        place(F.array_max).alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda s: s["share"])), F.lit(0.0)).alias("score"),
+    )
