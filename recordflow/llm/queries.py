@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from recordflow.llm.language import learn_languages, with_language
 from recordflow.llm.licenses import LICENSE_NAMES, LICENSE_TEXTS, with_licenses
 from recordflow.llm.mixing import mix_sources
 from recordflow.llm.packing import document_pieces, packed
@@ -80,3 +81,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("licenses")).alias("labels"),
         F.coalesce(F.array_max(F.transform("licenses", lambda s: s["share"])), F.lit(0.0)).alias("score"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a fifth of them, chosen by id, is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)))
+    model = learn_languages(docs.where(~F.col("held_out")))
+    return with_language(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
