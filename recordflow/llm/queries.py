@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from recordflow.llm.jaccard import near_duplicates
 from recordflow.llm.language import learn_languages, with_language
 from recordflow.llm.licenses import LICENSE_NAMES, LICENSE_TEXTS, with_licenses
 from recordflow.llm.mixing import mix_sources
@@ -89,3 +90,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)))
     model = learn_languages(docs.where(~F.col("held_out")))
     return with_language(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates: 90 % of their three-word runs are the same, directly or in a chain."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates(docs, words=3, least=90)
