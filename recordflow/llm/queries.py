@@ -19,9 +19,11 @@ from recordflow.llm.licenses import LICENSE_NAMES, LICENSE_TEXTS, with_licenses
 from recordflow.llm.mixing import mix_sources
 from recordflow.llm.packing import document_pieces, packed
 from recordflow.llm.quality import apply_quality_rules
+from recordflow.llm.repeats import without_repeats
 from recordflow.llm.secrets import scan_versions
 from recordflow.llm.storage import written
 from recordflow.llm.text_block import with_text_columns
+from recordflow.llm.top_k import exact_top_k
 from recordflow.session import new_output_dir
 from recordflow.sources.tables import read_table
 
@@ -96,3 +98,22 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates: 90 % of their three-word runs are the same, directly or in a chain."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates(docs, words=3, least=90)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, by inner product."""
+    return exact_top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that stand anywhere else."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = without_repeats(docs, length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
