@@ -25,10 +25,11 @@ an empty table gives an empty result; columns named `kept` or `spans` are replac
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
@@ -114,9 +115,12 @@ def _repeated_spans(rows: pa.Table, length: int) -> pa.RecordBatch:
     shift = first - at + width - 1
     with tempfile.TemporaryFile() as file:
         columns = np.memmap(file, dtype=np.uint16, shape=(width - 1 + length, n))
-        owner = np.repeat(np.arange(n), sizes)
-        column = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + shift[owner]
-        columns[column, owner] = data[: len(owner)].astype(np.uint16) + 1
+        begins = np.concatenate([[0], np.cumsum(sizes)])
+        for low in range(0, n, 1024):
+            some = slice(low, min(low + 1024, n))
+            owner = np.repeat(np.arange(some.start, some.stop), sizes[some])
+            byte = np.arange(begins[some.start], begins[some.stop])
+            columns[byte - begins[owner] + shift[owner], owner] = data[byte].astype(np.uint16) + 1
         found = repeated_starts(columns, length).T
         del columns
     edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
@@ -127,6 +131,17 @@ def _repeated_spans(rows: pa.Table, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(content), pa.array((base + begin).astype(np.int32)), pa.array((base + end).astype(np.int32))], ["content", "start", "end"])
 
 
+def united(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same stretches, with those that touch or overlap made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """`content` and its repeated `spans` (bytes, end exclusive, apart from each other) for texts that have any."""
 
@@ -138,17 +153,25 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content, text, places in zip(*(batch.column(c) for c in ("content", "text", "places"))):
-                raw, places = text.as_py().encode(), places.as_py()
-                around = [raw[p["first"] : p["last"] + length] for p in places]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p["anchor"] for p in places]), pa.array([content.as_py()] * len(places)), *(pa.array([p[c] for p in places], pa.int32()) for c in ("at", "first")), pa.array(around, pa.binary())],
-                    ["anchor", "content", "at", "first", "around"],
-                )
+                raw = text.as_py().encode()
+                strings, again = {}, []
+                for p in sorted(places.as_py(), key=lambda p: p["first"]):
+                    around = raw[p["first"] : p["last"] + length]
+                    if strings.setdefault((p["anchor"], around), p) is not p:
+                        # All of it stands in this text before, as in a run of one word: that settles both places.
+                        again += [(q["first"], q["first"] + len(around)) for q in (strings[p["anchor"], around], p)]
+                rows = [(anchor, p["at"], p["first"], None, around) for (anchor, around), p in strings.items()]
+                rows += [(content.as_py(), None, start, end, None) for start, end in united(again)]
+                columns = zip(*rows)
+                arrays = [pa.array(next(columns), kind) for kind in (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())]
+                yield pa.RecordBatch.from_arrays([pa.array([content.as_py()] * len(rows)), *arrays], ["content", "anchor", "at", "first", "end", "around"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            waiting.append(batch)
+            settled = batch.filter(pc.is_null(batch["around"]))
+            yield pa.RecordBatch.from_arrays([settled["content"], settled["first"], settled["end"]], ["content", "start", "end"])
+            waiting.append(batch.filter(pc.is_valid(batch["around"])))
             if sum(map(len, waiting)) >= SORTED_STRINGS:
                 rows = pa.Table.from_batches(waiting)
                 anchor = rows["anchor"].to_numpy()
@@ -156,19 +179,11 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 if whole:
                     yield _repeated_spans(rows.slice(0, whole), length)
                     waiting = rows.slice(whole).to_batches()
-        if waiting:
+        if sum(map(len, waiting)):
             yield _repeated_spans(pa.Table.from_batches(waiting), length)
 
     def merge(found: pa.Array) -> pa.Array:
-        out = []
-        for spans in found:
-            merged: list[dict[str, int]] = []
-            for start, end in sorted((s["start"], s["end"]) for s in spans.as_py()):
-                if merged and start <= merged[-1]["end"]:
-                    merged[-1]["end"] = max(end, merged[-1]["end"])
-                else:
-                    merged.append({"start": start, "end": end})
-            out.append(merged)
+        out = [[{"start": a, "end": b} for a, b in united((s["start"], s["end"]) for s in spans.as_py())] for spans in found]
         return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
     merge.__annotations__ = {"found": pa.Array, "return": pa.Array}
@@ -179,7 +194,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     twice = places.groupBy("anchor").agg(F.min(one).alias("low"), F.max(one).alias("high")).where(F.col("low") != F.col("high")).select("anchor")
     wanted = places.join(twice, "anchor").groupBy("content").agg(F.collect_set(F.struct("anchor", "at", "first", "last")).alias("places"))
     distinct = texts.groupBy("content").agg(F.first("text").alias("text"))
-    strings = distinct.join(wanted, "content").mapInArrow(surroundings, "anchor long, content long, at int, first int, around binary")
+    strings = distinct.join(wanted, "content").mapInArrow(surroundings, "content long, anchor long, at int, first int, end int, around binary")
     spans = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "content long, start int, end int")
     together = F.arrow_udf(merge, "array<struct<start:int,end:int>>").asNondeterministic()
     return spans.union(copies).groupBy("content").agg(F.collect_list(F.struct("start", "end")).alias("found")).select("content", together("found").alias("spans"))
