@@ -4,13 +4,15 @@ Two texts link when the Jaccard similarity of their sets of word n-grams reaches
 `least` percent.  Comparing all pairs is out of the question, so:
 
 1. Each set is cut by hash into as many parts as sets of its size that link can
-   differ in, and a few more.  Linked sets then agree on at least `SPARE` + 1 whole
-   parts.  These parts are the tokens of the matrix; no link can be missed.
-2. Similar sets are partitioned into groups by following shared parts, and the
-   matrix stores the union of parts of each group.
-3. The parts that a set shares with a group's union bound its overlap with any
-   member.  Only groups within the bound are opened: the set travels there and is
-   compared with the members on all n-grams.
+   differ in, and some spare ones.  Linked sets then agree on more whole parts than
+   were spared.  These parts are the tokens of the matrix.
+2. Each set leaves out as many of its most frequent parts as were spared: what
+   passages that many texts quote have in common.  Of the parts on which two linked
+   sets agree, the rarest always remains, so no link is missed.
+3. Similar sets are partitioned into groups by following the parts that remain, and
+   the matrix stores the union of parts of each group.  A set without a part in a
+   group's union cannot link with any member.  Only the other groups are opened: the
+   set travels there and is compared with the members on all n-grams.
 4. The links' connected components are the classes of near duplicates.
 
 Equal sets are one set throughout, so copies cost nothing.  A large group is opened
@@ -25,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
@@ -34,8 +36,7 @@ from recordflow.llm.storage import written
 from recordflow.llm.text_block import TextBlock, mixed, with_text_columns
 from recordflow.operators.joins import broadcast_if_small
 
-#: Parts beyond the largest possible difference; more make the bound sharper and the matrix larger.
-SPARE = 3
+PARTS = ArrayType(StructType([StructField("part", LongType()), StructField("rule", IntegerType())]))
 #: Sets of a group that one task compares with each other.
 BLOCK_SETS = 1024
 
@@ -80,17 +81,26 @@ def size_classes(largest: int, least: int) -> tuple[np.ndarray, np.ndarray]:
     return sizes[:-1], 2 * (sizes[1:] - 1) * (100 - least) // (100 + least)
 
 
+def spare_parts(most: np.ndarray) -> np.ndarray:
+    """Parts beyond the largest possible difference; more leave out more common passages and cost more rows."""
+    return 3 + most // 4
+
+
 def set_parts(hashes: np.ndarray, docs: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the parts of every set, their documents, and how many parts a linked set must share."""
+    """Parts of every set: 48-bit hash, document (ascending), and a rule.
+
+    The rule is 2 * (how many frequent parts to leave out) + (1 if the part was made for the next size class).
+    """
     n = len(sizes)
     lows, most = size_classes(int(sizes.max(initial=1)), least)
     own = np.searchsorted(lows, sizes, side="right") - 1
-    parts, owners, empty = [], [], np.zeros(n, dtype=np.int64)
+    parts, owners, rules = [], [], []
     reaches_up = (sizes > 0) & (sizes * 100 // least >= lows[np.minimum(own + 1, len(lows) - 1)])
-    for kind, member in ((own, sizes > 0), (own + 1, reaches_up)):
+    for up, kind, member in ((0, own, sizes > 0), (1, own + 1, reaches_up)):
         kind = np.clip(kind, 0, len(lows) - 1)
         member = member & (most[kind] > 0)  # sets too small to differ link only if equal
-        count = np.where(member, most[kind] + 1 + SPARE, 0)
+        spare = spare_parts(most[kind])
+        count = np.where(member, most[kind] + 1 + spare, 0)
         first = np.concatenate([[0], np.cumsum(count)])
         used = member[docs]
         own_hashes, own_docs = hashes[used], docs[used]
@@ -102,18 +112,14 @@ def set_parts(hashes: np.ndarray, docs: np.ndarray, sizes: np.ndarray, least: in
         label = (kind[owner] * (1 << 32) + filled - first[owner]).astype(np.uint64)
         lacking = count - np.bincount(owner, minlength=n)
         # If all parts on which two linked sets agree may be empty, that is what they share.
-        bare = np.flatnonzero(member & (lacking > SPARE))
+        bare = np.flatnonzero(member & (lacking > spare))
         parts += [mixed(total[filled] ^ mixed(label)), mixed(kind[bare].astype(np.uint64) + np.uint64(1 << 63))]
         owners += [owner, bare]
-        empty = np.maximum(empty, np.where(member, lacking, 0))
+        left_out = 2 * np.maximum(spare - lacking, 0) + up
+        rules += [left_out[owner], left_out[bare]]
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
-    return np.concatenate(parts)[order], owners[order], np.maximum(SPARE + 1 - empty, 1)
-
-
-def _lists(values: np.ndarray, owners: np.ndarray, n: int) -> pa.Array:
-    """One list per document from values sorted by document."""
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owners, np.arange(n + 1)).astype(np.int32)), pa.array(values.view(np.int64)))
+    return np.concatenate(parts)[order] >> np.uint64(16), owners[order], np.concatenate(rules)[order]
 
 
 def linked_in_block(sets: list[np.ndarray], least: int) -> np.ndarray:
@@ -148,12 +154,18 @@ def linked_in_block(sets: list[np.ndarray], least: int) -> np.ndarray:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, least: int = 80) -> DataFrame:
     """One row per row of `docs`: `key`, `n_shingles` and `component_id`, the smallest key of its class."""
 
-    def measure(block: TextBlock) -> dict[str, np.ndarray | pa.Array]:
+    def measure(block: TextBlock) -> dict[str, np.ndarray]:
         hashes, owners = ngram_sets(block, words)
         sizes = np.bincount(owners, minlength=len(block))
-        parts, of, needed = set_parts(hashes, owners, sizes, least)
-        names = mixed(_sums(mixed(hashes), owners, len(block)) + sizes.astype(np.uint64)).view(np.int64)
-        return {"n_shingles": sizes, "set_id": names, "needed": needed, "parts": _lists(parts, of, len(block))}
+        return {"n_shingles": sizes, "set_id": mixed(_sums(mixed(hashes), owners, len(block)) + sizes.astype(np.uint64)).view(np.int64)}
+
+    def cut(block: TextBlock) -> dict[str, np.ndarray | pa.Array]:
+        hashes, owners = ngram_sets(block, words)
+        sizes = np.bincount(owners, minlength=len(block))
+        parts, of, rules = set_parts(hashes, owners, sizes, least)
+        items = pa.StructArray.from_arrays([pa.array(parts.view(np.int64)), pa.array(rules.astype(np.int32))], ["part", "rule"])
+        name = mixed(_sums(mixed(hashes), owners, len(block)) + sizes.astype(np.uint64)).view(np.int64)
+        return {"set_id": name, "parts": pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(block) + 1)).astype(np.int32)), items)}
 
     def ngrams(block: TextBlock) -> dict[str, np.ndarray | pa.Array]:
         hashes, owners = ngram_sets(block, words)
@@ -162,27 +174,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     content = F.xxhash64("text")
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("content", content)
-    fields = [StructField("n_shingles", LongType()), StructField("set_id", LongType()), StructField("needed", IntegerType()), StructField("parts", ArrayType(LongType()))]
-    sets = written(with_text_columns(texts, "text", measure, StructType(fields)).drop("text"), "ngram-sets")
-
-    # Parts that different sets share, and the smallest of these sets: the seed of a group.
-    entries = sets.select("set_id", "needed", F.explode("parts").alias("part"))
-    shared = entries.groupBy("part").agg(F.min("set_id").alias("seed"), F.max("set_id").alias("last")).where(F.col("seed") != F.col("last"))
-    matrix = written(entries.join(shared.select("part", "seed"), "part").distinct(), "shared-parts")
-    groups = matrix.groupBy("set_id").agg(F.min("seed").alias("near"))
-    wider = matrix.join(groups, "set_id").groupBy("part").agg(F.min("near").alias("near"))
+    names = [StructField("n_shingles", LongType()), StructField("set_id", LongType())]
+    sets = written(with_text_columns(texts, "text", measure, StructType(names)).drop("text"), "ngram-sets")
+
+    # The parts are many and used twice; making them again is cheaper than keeping them.
+    entries = with_text_columns(texts, "text", cut, StructType([names[1], StructField("parts", PARTS)])).select("set_id", F.inline("parts"))
+    common = entries.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    place = F.row_number().over(Window.partitionBy("set_id", "rule").orderBy(F.desc("n"), "part"))
+    kept = entries.join(common, "part").distinct().withColumn("place", place).where(F.col("place") > F.floor(F.col("rule") / 2))
+    matrix = written(kept.select("set_id", "part").distinct(), "set-parts")
+
+    # The smallest set with a part seeds a group; following parts twice gathers what is similar.
+    seeds = matrix.groupBy("part").agg(F.min("set_id").alias("near"))
+    near = matrix.join(seeds, "part").groupBy("set_id").agg(F.min("near").alias("near"))
+    wider = matrix.join(near, "set_id").groupBy("part").agg(F.min("near").alias("near"))
     groups = written(matrix.join(wider, "part").groupBy("set_id").agg(F.min("near").alias("group")), "set-groups")
-    # The matrix itself: which groups' unions hold a part.  A set visits groups with a smaller name than its own.
+    # Which groups' unions hold a part.  Of two groups, the sets of the one with the larger name visit the other.
     unions = matrix.join(groups, "set_id").select("part", "group").distinct()
-    visits = (
-        matrix.join(groups.withColumnRenamed("group", "own"), "set_id")
-        .join(unions, "part")
-        .where(F.col("group") < F.col("own"))
-        .groupBy("set_id", "group", "needed")
-        .agg(F.count(F.lit(1)).alias("overlap"))
-        .where(F.col("overlap") >= F.col("needed"))
-    )
-    opened = written(groups.select("set_id", "group").union(visits.select("set_id", "group")), "opened-groups")
+    visits = matrix.join(groups.withColumnRenamed("group", "own"), "set_id").join(unions, "part").where(F.col("group") < F.col("own"))
+    opened = written(groups.select("set_id", "group").union(visits.select("set_id", "group").distinct()), "opened-groups")
     blocks = opened.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     cells = (

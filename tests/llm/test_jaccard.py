@@ -67,9 +67,10 @@ def test_linked_sets_share_as_many_parts_as_promised():
             if 100 * common < least * (len(one) + len(other) - common):
                 continue
             sizes = np.array([len(one), len(other)])
-            parts, of, needed = set_parts(np.concatenate([one, other]), np.repeat([0, 1], sizes), sizes, least)
-            both = len(np.intersect1d(parts[of == 0], parts[of == 1]))
-            assert both >= needed.max() or set(one) == set(other)
+            parts, of, rules = set_parts(np.concatenate([one, other]), np.repeat([0, 1], sizes), sizes, least)
+            shared = np.isin(parts, np.intersect1d(parts[of == 0], parts[of == 1]))
+            classes = [(shared & (of == d) & (rules % 2 == up), d) for d in (0, 1) for up in (0, 1)]
+            assert set(one) == set(other) or all(any(m.sum() > rules[m].max(initial=0) // 2 for m, of_ in classes if of_ == d) for d in (0, 1))
         lows, _ = size_classes(10**5, least)
         sizes = np.arange(1, 10**5)
         kind = np.searchsorted(lows, sizes, side="right")
