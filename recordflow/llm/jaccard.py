@@ -83,7 +83,7 @@ def size_classes(largest: int, least: int) -> tuple[np.ndarray, np.ndarray]:
 
 def spare_parts(most: np.ndarray) -> np.ndarray:
     """Parts beyond the largest possible difference; more leave out more common passages and cost more rows."""
-    return 3 + most // 4
+    return 3 + most // 6
 
 
 def set_parts(hashes: np.ndarray, docs: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-#: Texts are cut into blocks of about this many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+#: Texts are cut into blocks of about this many bytes, which keeps a worker small; a longer text is a block of its own.
+BLOCK_BYTES = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
