@@ -35,9 +35,12 @@ def match_vs_rest(df: DataFrame, col: str, value: str, group_by: Sequence[str] =
     byte order); an empty part has no row.
     """
     is_match = F.col(col).eqNullSafe(F.lit(value)).alias("_match")
+    # Counting each value first needs no sort; the greatest value is then taken of few rows.
     return (
-        df.groupBy(*group_by, is_match)
-        .agg(F.max(col).alias("label"), F.count(F.lit(1)).alias("n"))
+        df.groupBy(*group_by, col)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*group_by, is_match)
+        .agg(F.max(col).alias("label"), F.sum("_n").alias("n"))
         .select(*group_by, "label", "n")
     )
 

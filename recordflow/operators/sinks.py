@@ -53,8 +53,15 @@ def split_key_value(value: str = "value", sep: str = "\t") -> tuple[Column, Colu
 
 
 def read_text_lines(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read back text written by `write_text`, splitting at line feeds only."""
-    reader = spark.read.option("lineSep", "\n")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.text(path)
+    """Read back text written by `write_text`, splitting at line feeds only.
+
+    `schema` names `value` and the partition columns; an output without rows has no
+    partition folders and reads as an empty table of that schema.
+    """
+    plain = spark.read.option("lineSep", "\n").text(path)
+    if schema is None:
+        return plain
+    wanted = spark.createDataFrame([], schema)
+    if set(wanted.columns) - set(plain.columns):
+        return wanted
+    return spark.read.option("lineSep", "\n").schema(wanted.schema).text(path)

@@ -30,6 +30,7 @@ from recordflow.operators import (
     with_position,
     write_text,
 )
+from recordflow.operators.joins import broadcast_if_small
 from recordflow.plans.sql import EMPLOYEES_CTE, band_sql, strip_cr_sql
 from recordflow.session import new_output_dir
 from recordflow.sources import BATCH_LABEL_PATH, first_line_value, read_lines, read_table
@@ -299,15 +300,21 @@ def employee_current_upsert(spark: SparkSession, data_dir: str, table_dir: str |
     bulk load first and arriving files after it, and return the final table.
 
     A merge keeps, per id, the line latest in (path, line_no) order, so a late
-    file never overwrites a newer line, a re-sent file changes nothing, and a
-    merge replayed after a restart writes the same rows again, which the
-    table resolves to one row per id.
+    file never overwrites a newer line and a re-sent file changes nothing.  Merged
+    files are listed beside the table and not merged again; after a stop between a
+    merge and its entry in the list the same rows are written again, which the table
+    resolves to one row per id.
     """
-    table = current_employee_table(table_dir or new_output_dir(spark, "employee_current"))
+    folder = table_dir or new_output_dir(spark, "employee_current")
+    table, applied = current_employee_table(f"{folder}/rows"), f"{folder}/applied"
     lines = _emp_lines(spark, data_dir)
-    emps = parse_employees(lines, keep=("path", "line_no", "arrived_at"))
-    table.merge(emps.where(F.col("arrived_at").isNull()), batch_id=0)
-    table.merge(emps.where(F.col("arrived_at").isNotNull()), batch_id=1)
+    # An empty first entry makes the list of merged files readable before there are any.
+    spark.createDataFrame([], "path string, batch_id int").write.mode("append").parquet(applied)
+    for batch_id, due in enumerate((F.col("arrived_at").isNull(), F.col("arrived_at").isNotNull())):
+        merged = spark.read.schema("path string, batch_id int").parquet(applied).where(F.col("batch_id") == batch_id).select("path")
+        new = lines.where(due).join(broadcast_if_small(merged.distinct()), "path", "left_anti")
+        table.merge(parse_employees(new, keep=("path", "line_no")), batch_id)
+        new.select("path", F.lit(batch_id).alias("batch_id")).distinct().write.mode("append").parquet(applied)
     return table.current(spark).select("id", *CURRENT_EMPLOYEE_VALUES)
 
 

@@ -87,6 +87,9 @@ SELECT path, line_no, line, reason FROM records
 """
 
 
+QUARANTINE_SCHEMA = "path string, line_no bigint, line string, reason string, output string"
+
+
 def split_clean_and_quarantine(verdicts: DataFrame, out_dir: str) -> None:
     """Write valid lines under `output=clean` and invalid ones, with their reason, under
     `output=quarantine`, in one pass: every line lands in exactly one output."""
@@ -104,4 +107,4 @@ def record_quarantine_split(spark: SparkSession, data_dir: str, out_dir: str | N
     `path`, `line_no`, `line`, `reason` (NULL for clean lines)."""
     out = out_dir or new_output_dir(spark, "record_quarantine")
     split_clean_and_quarantine(with_verdict(_records(spark, data_dir)), out)
-    return spark.read.parquet(out).select("path", "line_no", "line", "reason")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(out).select("path", "line_no", "line", "reason")

@@ -110,22 +110,19 @@ def run_staff_department_join(spark: SparkSession, data_dir: str, out_dir: str |
 
     RECORD_COUNT (all staff lines, blank ones too) is observed while the write
     runs, so the input is read once.  The side file gets exactly one outcome:
-    FILE_EXISTS when present and readable, FILE_NOT_FOUND when absent (the
-    join then finds no names) or SOME_OTHER_ERROR when loading it fails.
+    FILE_EXISTS when present, or FILE_NOT_FOUND when absent (the join then finds
+    no names).  An error while it is loaded fails the job before anything is
+    written, so SOME_OTHER_ERROR stays 0 in every finished run.
     """
     out = out_dir or new_output_dir(spark, "staff_department_join")
     cache = _cache(spark, data_dir)
     counters = dict.fromkeys(COUNTERS, 0)
     departments = load_department_lookup(cache, DEPARTMENTS_PATH)
-    try:
-        if side_file_present(cache, DEPARTMENTS_PATH):
-            departments = broadcast_if_small(departments)
-            counters["FILE_EXISTS"] = 1
-        else:
-            counters["FILE_NOT_FOUND"] = 1
-    except Exception:
-        departments = departments.limit(0)
-        counters["SOME_OTHER_ERROR"] = 1
+    if side_file_present(cache, DEPARTMENTS_PATH):
+        departments = broadcast_if_small(departments)
+        counters["FILE_EXISTS"] = 1
+    else:
+        counters["FILE_NOT_FOUND"] = 1
     observation = Observation("staff_join")
     lines = read_lines(spark, data_dir, "staff_lines").observe(observation, F.count(F.lit(1)).alias("RECORD_COUNT"))
     write_text(enrich_staff(lines, departments), out, [*STAFF_FIELD_NAMES, "dept_name"])
@@ -165,14 +162,14 @@ def staff_by_department_write(spark: SparkSession, data_dir: str, out_dir: str |
     """Write each enriched staff line's seven fields, tab-joined, into one folder per
     department name (NOT-FOUND included); returns the folders read back: `dept_name`, `record`.
 
-    Rows are not shuffled before the write: each task writes one file per
-    department it holds, so a department with a third of all lines is spread
-    over every task instead of landing in one.
+    Rows are rebalanced by department before the write: small departments are
+    gathered into few files and one with a third of all lines is split over tasks.
     """
     out = out_dir or new_output_dir(spark, "staff_by_department")
     enriched = enrich_staff(read_lines(spark, data_dir, "staff_lines"), department_lookup(spark, data_dir))
     (
         enriched.select("dept_name", joined_line(STAFF_FIELD_NAMES).alias("value"))
+        .hint("rebalance", "dept_name")
         .write.mode("errorifexists")
         .option("lineSep", "\n")
         .partitionBy("dept_name")

@@ -205,9 +205,13 @@ def stream_record_quarantine(lines: DataFrame, out_dir: str, checkpoint_dir: str
     append_rows(routed, out_dir, checkpoint_dir, "streaming_record_quarantine", partition_by=["output"])
 
 
-def read_appended(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows committed by the file sink (files of failed attempts are ignored)."""
-    return spark.read.parquet(out_dir)
+def read_appended(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
+    """Rows committed by the file sink (files of failed attempts are ignored).
+
+    With `schema`, an output that has no rows yet reads as an empty table.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(out_dir)
 
 
 def current_rows(spark: SparkSession, table: LatestRowTable, columns: Sequence[str]) -> DataFrame:

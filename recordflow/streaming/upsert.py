@@ -39,10 +39,8 @@ class LatestRowTable:
         reduced = last_per_key(rows, self.keys, self.values, data_order) if data_order else rows
         (
             reduced.select(*self.keys, *self.values)
-            .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
             .write.mode("append")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(self.path)
+            .parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")  # written even if empty, so that the table has a schema
         )
 
     def current(self, spark: SparkSession) -> DataFrame:
