@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from recordflow.llm.jaccard import near_duplicates
 from recordflow.llm.language import learn_languages, with_language
 from recordflow.llm.licenses import LICENSE_NAMES, LICENSE_TEXTS, with_licenses
+from recordflow.llm.lines import repeated_lines
 from recordflow.llm.mixing import mix_sources
 from recordflow.llm.packing import document_pieces, packed
 from recordflow.llm.quality import apply_quality_rules
@@ -117,3 +118,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every document with its offsets, and whether an earlier equal line makes it go."""
+    return repeated_lines(read_table(spark, data_dir, "documents"))
