@@ -1,24 +1,152 @@
 """Removal of lines that stand in an earlier place of the corpus.
 
-Lines are compared in lower case with white space evened out.  Their digests are
-grouped over all documents, the occurrence with the smallest (key, line) stays, and
-the others are reported with their original offsets.  Blank lines always stay; a null
-text counts as empty; an empty table gives an empty result.
+Two lines are equal if they have the same words, whatever the case of A-Z and the
+white space between them.  Digests of all lines are grouped over the whole corpus; the
+earliest occurrence, in the document with the smallest key and there the first, stays,
+and the others go with their line feed.
+
+A frequent line is one row per task when digests are grouped, and its documents are dealt
+to 64 shares when they learn that it goes, so no line's documents meet in one task.
+
+Defined cases: lines without a word always stay; a null text counts as empty; documents
+that share a key rank alike, so that none of them loses a line to another; null keys rank
+last; an empty table gives an empty result; added columns replace those of the same name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.storage import written
+from recordflow.llm.text_block import TextBlock, mixed, text_blocks
+from recordflow.operators.joins import broadcast_if_small
+
+#: Parts to which the documents of one line are dealt; a 64-bit mask tells which of them a line needs.
+SHARES = 64
+
+_STEP = 0x9E3779B97F4A7C15
+_STEP_BACK = pow(_STEP, -1, 1 << 64)
+_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+_CLEANED = "struct<kept:string,kept_spans:array<struct<start:int,end:int>>,n_lines:bigint,n_removed:bigint>"
+
+
+class Lines(NamedTuple):
+    """The lines of a block with their line feeds, and two 64-bit digests of each line that has words."""
+
+    begins: np.ndarray
+    ends: np.ndarray
+    worded: np.ndarray  # indices of the lines with words
+    documents: np.ndarray  # of the lines with words
+    digest: np.ndarray
+    second: np.ndarray
+
+    @property
+    def in_document(self) -> np.ndarray:
+        """Values that are equal for equal lines of one document only."""
+        return in_document(self.digest, self.documents)
+
+
+def in_document(digest: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    return digest ^ mixed(documents.astype(np.uint64) + np.uint64(1))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    values = np.full(n, base, dtype=np.uint64)
+    values[:1] = 1
+    return np.multiply.accumulate(values)
+
+
+def lines_of(block: TextBlock) -> Lines:
+    edges = np.unique(np.concatenate([block.starts[:-1], np.flatnonzero(block.data == 10) + 1]))
+    begins = edges[edges < len(block.data)]
+    ends = np.append(begins[1:], len(block.data))[: len(begins)]
+    first_byte, end_byte, documents = block.words
+    line = np.searchsorted(begins, first_byte, side="right") - 1
+    first = np.flatnonzero(np.diff(line, prepend=-1))  # the first word of each line that has any
+    words = block.hashes(first_byte, end_byte, lower=True)
+    forth, back = _powers(_STEP, len(words)), _powers(_STEP_BACK, len(words))
+    digests = (mixed(np.add.reduceat(w * forth, first) * back[first]) if len(first) else w for w in (words, mixed(words + np.uint64(1))))
+    return Lines(begins, ends, line[first], documents[first], *digests)
+
+
+def _digests(texts: pa.Array) -> pa.Array:
+    """The digests of every text's different lines."""
+    parts = []
+    for _, _, block in text_blocks(texts):
+        lines = lines_of(block)
+        once = np.sort(np.unique(lines.in_document, return_index=True)[1])
+        pairs = pa.StructArray.from_arrays([pa.array(d[once].view(np.int64)) for d in (lines.digest, lines.second)], ["digest", "second"])
+        offsets = np.searchsorted(lines.documents[once], np.arange(len(block) + 1))
+        parts.append(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pairs))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct([("digest", pa.int64()), ("second", pa.int64())])))
+
+
+def _without(texts: pa.Array, gone: pa.Array) -> pa.Array:
+    """Every text without the lines in `gone` and without lines that it has before."""
+    parts = []
+    for start, end, block in text_blocks(texts):
+        lines = lines_of(block)
+        known = gone.slice(start, end - start)
+        owner = np.repeat(np.arange(len(block)), known.value_lengths().fill_null(0).to_numpy())
+        earlier = in_document(known.flatten().to_numpy().view(np.uint64), owner)
+        again = np.ones(len(lines.worded), dtype=bool)
+        again[np.unique(lines.in_document, return_index=True)[1]] = False
+        removed = again | np.isin(lines.in_document, earlier)
+        stays = np.ones(len(lines.begins), dtype=bool)
+        stays[lines.worded[removed]] = False
+        kept = np.repeat(stays, lines.ends - lines.begins)
+        sizes = np.concatenate([[0], np.cumsum(block.count_in_documents(kept))]).astype(np.int32)
+        text = pa.StringArray.from_buffers(len(block), pa.py_buffer(sizes), pa.py_buffer(block.data[kept]))
+        begins, ends, documents = block.runs(kept)
+        points = np.concatenate([[0], np.cumsum(block.data & 0xC0 != 0x80)])  # code points before each byte
+        base = points[block.starts[documents]]
+        spans = pa.StructArray.from_arrays([pa.array((points[at] - base).astype(np.int32)) for at in (begins, ends)], fields=list(_SPAN))
+        offsets = pa.array(np.searchsorted(documents, np.arange(len(block) + 1)).astype(np.int32))
+        counts = [pa.array(np.bincount(d, minlength=len(block))) for d in (lines.documents, lines.documents[removed])]
+        parts.append(pa.StructArray.from_arrays([text, pa.ListArray.from_arrays(offsets, spans), *counts], ["kept", "kept_spans", "n_lines", "n_removed"]))
+    empty = pa.struct([("kept", pa.string()), ("kept_spans", pa.list_(_SPAN)), ("n_lines", pa.int64()), ("n_removed", pa.int64())])
+    return pa.concat_arrays(parts) if parts else pa.array([], empty)
+
+
+def _column_function(run: Callable[..., pa.Array], kind: str, *names: str):
+    run.__annotations__ = {name: pa.Array for name in (*names, "return")}
+    return F.arrow_udf(run, kind).asNondeterministic()  # so that no filter on its result runs it again
+
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per line: `key`, `line_no` (from 0), `start` and `end` in code points, `removed`."""
-    lines = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)).alias("line_no", "line"))
-    plain = F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))
-    units = lines.select("key", "line_no", F.length("line").alias("size"), F.when(plain != "", F.sha2(plain, 256)).alias("digest"))
-    end = F.sum(F.col("size") + 1).over(Window.partitionBy("key").orderBy("line_no")) - 1
-    first = units.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min(F.struct("key", "line_no")).alias("first"))
-    found = units.withColumn("end", end).join(first, "digest", "left")
-    removed = F.col("digest").isNotNull() & ~F.struct("key", "line_no").eqNullSafe(F.col("first"))
-    return found.select(F.col("key").alias(key), "line_no", (F.col("end") - F.col("size")).alias("start"), "end", removed.alias("removed"))
+    """The lines that documents have to give up to earlier documents: `key`, `content` (hash of the text), `gone` (digests)."""
+    whole = F.col(f"`{text}`")
+    digests = _column_function(_digests, "array<struct<digest:bigint,second:bigint>>", "texts")
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(whole).alias("content"), digests(whole).alias("lines"))
+    lines = written(rows.select("key", "content", F.inline("lines")), "line-digests")
+    share = F.pmod("content", F.lit(SHARES)).cast("int")
+    places = lines.groupBy("digest", "second").agg(
+        F.min("key").alias("first"),
+        F.max("key").alias("last"),
+        F.max(F.col("key").isNull()).alias("unranked"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), share)).alias("shares"),
+    )
+    places = places.where((F.col("first") != F.col("last")) | (F.col("first").isNotNull() & F.col("unranked")))
+    needed = F.filter(F.sequence(F.lit(0), F.lit(SHARES - 1)), lambda s: F.call_function("getbit", F.col("shares"), s) == 1)
+    places = places.select("digest", "second", "first", F.explode(needed).alias("share"))
+    later = lines.withColumn("share", share).join(places, ["digest", "second", "share"]).where(~F.col("key").eqNullSafe(F.col("first")))
+    return later.groupBy("key", "content").agg(F.collect_set("digest").alias("gone"))
+
+
+def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """`docs` with `kept`, the text that is left; `kept_spans`, its stretches in the original (code points, end
+    exclusive); `n_lines`, the lines with words; and `n_removed`, how many of them went."""
+    added = ("kept", "kept_spans", "n_lines", "n_removed")
+    gone = broadcast_if_small(written(repeated_lines(docs, key, text), "repeated-lines"))
+    whole = F.col(f"d.`{text}`")
+    same = F.col(f"d.`{key}`").eqNullSafe(F.col("g.key")) & (F.xxhash64(whole) == F.col("g.content"))
+    cleaned = _column_function(_without, _CLEANED, "texts", "gone")(whole, F.col("g.gone"))
+    others = [F.col(f"d.`{c}`") for c in docs.columns if c not in added]
+    found = docs.alias("d").join(gone.alias("g"), same, "left").select(F.struct(*others).alias("row"), cleaned.alias("result"))
+    return found.select("row.*", "result.*")

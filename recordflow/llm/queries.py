@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from recordflow.llm.jaccard import near_duplicates
 from recordflow.llm.language import learn_languages, with_language
 from recordflow.llm.licenses import LICENSE_NAMES, LICENSE_TEXTS, with_licenses
-from recordflow.llm.lines import repeated_lines
+from recordflow.llm.lines import without_repeated_lines
 from recordflow.llm.mixing import mix_sources
 from recordflow.llm.packing import document_pieces, packed
 from recordflow.llm.quality import apply_quality_rules
@@ -121,5 +121,6 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of every document with its offsets, and whether an earlier equal line makes it go."""
-    return repeated_lines(read_table(spark, data_dir, "documents"))
+    """What is left of every document without lines that stand in an earlier place, and where it stood."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "kept_spans", "kept")
