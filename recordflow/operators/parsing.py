@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
 from recordflow.functions import field, split_literal, strict_int, strip_cr
+from recordflow.functions.text import STRICT_INT_PATTERN
 
 # Employee record layout: id, name, age, gender, salary; age and salary are integers.
 EMPLOYEE_COLUMNS = ("id", "name", "age", "gender", "salary")
@@ -100,3 +102,34 @@ def project_fields(lines: DataFrame, positions: tuple[int, ...] = (2, 5), min_fi
         .where(F.size("_fields") >= min_fields)
         .select("path", "line_no", joined.alias("line"))
     )
+
+
+# How a field of each type must be written; a string may be anything.
+FIELD_PATTERNS = {IntegerType(): STRICT_INT_PATTERN, LongType(): STRICT_INT_PATTERN, DateType(): r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
+
+
+def typed_rows(lines: DataFrame, layout: StructType, sep: str = "\t") -> DataFrame:
+    """Non-empty lines as `path`, `line_no`, `line`, the columns of `layout` and `problem`.
+
+    The layout's columns are the first fields of a line, in order; more fields are
+    ignored.  They may be strings, integers, longs and dates (YYYY-MM-DD).  `problem` is
+    null if the line fits, `too_few_fields`, or the name of the first column whose value
+    does not fit; with a problem, all columns of the layout are null.
+    """
+    for column in layout:
+        if column.dataType != StringType() and column.dataType not in FIELD_PATTERNS:
+            raise ValueError(f"a layout can't have the type {column.dataType.simpleString()} of {column.name}")
+    text = strip_cr(F.col("line"))
+    split = with_column_once(lines.where(text != "").select("path", "line_no", "line"), "_fields", split_literal(text, sep, len(layout) + 1))
+    values = []
+    problem = F.when(F.size("_fields") < len(layout), F.lit("too_few_fields"))
+    for position, column in enumerate(layout, 1):
+        value = field(F.col("_fields"), position)
+        if column.dataType in FIELD_PATTERNS:
+            value = F.when(value.rlike(FIELD_PATTERNS[column.dataType]), value.try_cast(column.dataType))
+            problem = problem.when(value.isNull(), F.lit(column.name))
+        values.append(value.alias(column.name))
+    typed = with_column_once(split, "_typed", F.struct(F.struct(*values).alias("row"), problem.alias("problem")))
+    fits = F.col("_typed.problem").isNull()
+    columns = [F.when(fits, F.col("_typed.row")[c.name]).alias(c.name) for c in layout]
+    return typed.select("path", "line_no", "line", *columns, "_typed.problem")

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordflow.functions import field_or_empty, split_literal, strip_cr
 from recordflow.operators import joined_line, lookup_join, read_text_lines, write_text
 from recordflow.operators.joins import broadcast_if_small
+from recordflow.operators.parsing import typed_rows
 from recordflow.plans.sql import DEPARTMENTS_CTE, STAFF_CTE, strip_cr_sql
 from recordflow.session import new_output_dir
 from recordflow.sources import (
@@ -33,6 +35,12 @@ from recordflow.sources import (
 STAFF_FIELDS = 7
 STAFF_FIELD_NAMES = tuple(f"f{i}" for i in range(STAFF_FIELDS))
 
+# Typed columns of a staff line.
+STAFF_LAYOUT = (
+    StructType().add("id", "long").add("name", "string").add("title", "string").add("city", "string")
+    .add("hire_date", "date").add("grade", "string").add("dept_id", "string")
+)
+
 # Names of the job counters, in report order.
 COUNTERS = ("RECORD_COUNT", "FILE_EXISTS", "FILE_NOT_FOUND", "SOME_OTHER_ERROR")
 
@@ -265,3 +273,34 @@ def staff_parse_report_per_file(spark: SparkSession, data_dir: str) -> DataFrame
         F.count(F.when(full & F.col("_known").isNull(), 1)).alias("unknown_department_lines"),
         F.count(F.when(full & F.col("_known"), 1)).alias("matched_lines"),
     )
+
+
+TYPED_STAFF_LOAD_SQL = f"""
+WITH fields AS (SELECT path, line_no, string_split({strip_cr_sql('line')}, chr(9)) AS fs FROM staff_lines WHERE {strip_cr_sql('line')} <> ''),
+judged AS (
+  SELECT *, CASE WHEN len(fs) < 7 THEN 'too_few_fields'
+                 WHEN NOT regexp_full_match(fs[1], '[+-]?[0-9]+') OR TRY_CAST(fs[1] AS BIGINT) IS NULL THEN 'id'
+                 WHEN NOT regexp_full_match(fs[5], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR TRY_CAST(fs[5] AS DATE) IS NULL THEN 'hire_date' END AS problem,
+         CASE WHEN problem IS NULL THEN fs END AS f
+  FROM fields)
+SELECT path, line_no, TRY_CAST(f[1] AS BIGINT) AS id, f[2] AS name, f[3] AS title, f[4] AS city,
+       TRY_CAST(f[5] AS DATE) AS hire_date, f[6] AS grade, f[7] AS dept_id, problem FROM judged
+"""
+
+
+def typed_staff_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout: StructType = STAFF_LAYOUT, sep: str = "\t"
+) -> DataFrame:
+    """Staff lines as typed rows in `rows`, and the lines that do not fit, unchanged and with their problem, in `quarantine`.
+
+    Returns both as one table, without the text of the quarantined lines.
+    """
+    out = out_dir or new_output_dir(spark, "typed-staff")
+    parsed = typed_rows(read_lines(spark, data_dir, "staff_lines"), layout, sep)
+    rows = parsed.where(F.col("problem").isNull()).drop("line", "problem")
+    quarantine = parsed.where(F.col("problem").isNotNull()).select("path", "line_no", "line", "problem")
+    rows.write.parquet(f"{out}/rows")
+    quarantine.write.parquet(f"{out}/quarantine")
+    loaded = spark.read.schema(rows.schema).parquet(f"{out}/rows").withColumn("problem", F.lit(None).cast("string"))
+    refused = spark.read.schema(quarantine.schema).parquet(f"{out}/quarantine").drop("line")
+    return loaded.unionByName(refused, allowMissingColumns=True)

@@ -8,7 +8,7 @@ tokens drop empty fields and are never trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators import read_text_lines, split_key_value, term_count, top_k_with_rank, word_counts, write_text
@@ -26,6 +26,9 @@ TOP_WORDS_K = 100
 # Share of all tokens from which a word counts as heavy.
 HEAVY_SHARE = 0.001
 
+# Words reported as the keywords of a file.
+KEYWORDS = 10
+
 
 def _text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, data_dir, "text_lines")
@@ -154,3 +157,24 @@ GROUP BY token
 def comma_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every distinct comma token: `token`, `n`."""
     return word_counts(_tokens(spark, data_dir), delimiters=",", token="token")
+
+
+TEXT_FILE_KEYWORDS_SQL = f"""
+WITH counts AS (SELECT path, word, count(*)::BIGINT AS n
+                FROM (SELECT path, unnest({WHITESPACE_TOKENS_SQL}) AS word FROM text_lines) GROUP BY ALL),
+spread AS (SELECT word, count(*)::BIGINT AS files FROM counts GROUP BY word),
+scored AS (SELECT *, n * ln((SELECT count(DISTINCT path) FROM text_lines) / files) AS score FROM counts JOIN spread USING (word))
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY round(score, 9) DESC, word)::INT AS rank, word, n, files, score
+FROM scored QUALIFY rank <= {KEYWORDS}
+"""
+
+
+def text_file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words of each file that are frequent there and rare in other files."""
+    lines = read_lines(spark, data_dir, "text_lines")
+    n_files = lines.select("path").distinct().count()
+    counts = word_counts(lines, group_by=["path"])
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(n_files) / F.col("files")))
+    best = Window.partitionBy("path").orderBy(F.round("score", 9).desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= KEYWORDS).select("path", "rank", "word", "n", "files", "score")

@@ -26,6 +26,8 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return int(v) if v == v.to_integral_value() else float(v)
+    if isinstance(v, float):
+        return float(f"{v:.12g}")  # logarithms differ in the last digits between libraries
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     return v

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from recordflow.plans import employees, feeds, probes, records, staff, text_files, words
+from recordflow.plans import employees, feeds, payroll, probes, records, staff, text_files, words
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -58,6 +58,12 @@ CASES = {
     "sidecar_pair_match_job": (probes.sidecar_pair_match_job, probes.SIDECAR_PAIR_MATCH_SQL),
     "pair_value_mismatches": (probes.pair_value_mismatches, probes.PAIR_VALUE_MISMATCHES_SQL),
     "late_employee_files": (feeds.late_employee_files, feeds.LATE_EMPLOYEE_FILES_SQL),
+    "feed_delivery_calendar": (feeds.feed_delivery_calendar, feeds.FEED_DELIVERY_CALENDAR_SQL),
+    "text_file_keywords": (words.text_file_keywords, words.TEXT_FILE_KEYWORDS_SQL),
+    "employee_salary_history": (payroll.employee_salary_history, payroll.EMPLOYEE_SALARY_HISTORY_SQL),
+    "payroll_staff_reconciliation": (payroll.payroll_staff_reconciliation, payroll.PAYROLL_STAFF_RECONCILIATION_SQL),
+    "monthly_department_payroll": (payroll.monthly_department_payroll, payroll.MONTHLY_DEPARTMENT_PAYROLL_SQL),
+    "typed_staff_load": (staff.typed_staff_load, staff.TYPED_STAFF_LOAD_SQL),
     "record_line_duplicates": (feeds.record_line_duplicates, feeds.RECORD_LINE_DUPLICATES_SQL),
 }
 
