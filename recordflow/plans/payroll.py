@@ -7,6 +7,9 @@ late arrival nor a file sent again changes a report.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +28,10 @@ staff AS (SELECT path, line_no, string_split({strip_cr_sql('line')}, chr(9)) AS
 
 
 def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-empty staff lines: path, line_no, id, name, dept_id; null where a line has no such field."""
+    """Non-empty staff lines: path, line_no, id, name, title, grade, dept_id; null where a line has no such field."""
     line = strip_cr(F.col("line"))
     fields = read_lines(spark, data_dir, "staff_lines").where(line != "").select("path", "line_no", split_literal(line, "\t", 8).alias("f"))
-    return fields.select("path", "line_no", *[field(F.col("f"), i).alias(n) for i, n in ((1, "id"), (2, "name"), (7, "dept_id"))])
+    return fields.select("path", "line_no", *[field(F.col("f"), i).alias(n) for i, n in ((1, "id"), (2, "name"), (3, "title"), (6, "grade"), (7, "dept_id"))])
 
 
 EMPLOYEE_SALARY_HISTORY_SQL = f"""
@@ -117,3 +120,41 @@ def monthly_department_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     every_month = F.explode(F.sequence("month", "_through", F.expr("INTERVAL 1 MONTH"))).alias("month")
     return totals.where(F.col("employees") > 0).select(every_month, "dept_name", "employees", "payroll")
+
+
+def people_with_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`id`, `age`, `gender`, `salary`, `title`, `grade` of everyone in both feeds with gender f or m and a salary."""
+    paid = last_per_key(employees(spark, data_dir), "id", ["age", "gender", "salary"], ["path", "line_no"])
+    paid = paid.where(F.col("gender").isin("f", "m") & (F.col("salary") > 0))
+    jobs = last_per_key(_staff(spark, data_dir).where(F.col("dept_id").isNotNull()), "id", ["title", "grade"], ["path", "line_no"])
+    return paid.join(jobs, "id")
+
+
+def adjusted_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much less or more women earn than men, raw and at equal age, job title and grade (least squares).
+
+    Spark sums up the people of each (title, grade); the regression needs only these sums,
+    one row for each pair, on the driver.  A gap that the data do not determine is null.
+    """
+    values = {"age": F.col("age").cast("double"), "woman": (F.col("gender") == "f").cast("double"), "pay": F.log("salary")}
+    products = [(a, b) for a in values for b in values]
+    sums = [F.count(F.lit(1)).alias("n"), *[F.sum(v).alias(k) for k, v in values.items()]]
+    sums += [F.sum(values[a] * values[b]).alias(f"{a}_{b}") for a, b in products]
+    jobs = people_with_jobs(spark, data_dir).groupBy("title", "grade").agg(*sums).toPandas()
+
+    people, women = int(jobs["n"].sum()), jobs["woman"].sum()
+    raw = adjusted = None
+    if 0 < women < people:
+        of_women = jobs["woman_pay"].sum()
+        raw = math.expm1(of_women / women - (jobs["pay"].sum() - of_women) / (people - women))
+        # What titles and grades explain is taken out of age, gender and pay; the rest is a regression on two values.
+        constants = np.hstack([np.equal.outer(jobs[c].to_numpy(), jobs[c].unique()).astype(float) for c in ("title", "grade")])
+        explained = constants.T @ jobs[list(values)].to_numpy()
+        counts = constants.T @ (constants * jobs[["n"]].to_numpy())
+        total = np.array([jobs[f"{a}_{b}"].sum() for a, b in products]).reshape(3, 3)
+        rest = total - explained.T @ np.linalg.pinv(counts, hermitian=True) @ explained
+        if rest[0, 0] > 1e-9 * total[0, 0]:
+            rest = rest - np.outer(rest[:, 0], rest[0]) / rest[0, 0]
+        if rest[1, 1] > 1e-9 * women:
+            adjusted = math.expm1(rest[1, 2] / rest[1, 1])
+    return spark.createDataFrame([(people, raw, adjusted)], "employees long, raw_gap double, adjusted_gap double")
