@@ -8,6 +8,8 @@ tokens drop empty fields and are never trimmed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ TOP_WORDS_K = 100
 # Share of all tokens from which a word counts as heavy.
 HEAVY_SHARE = 0.001
 
+# Words that the summary of heavy words keeps in view; the error of its counts falls as this grows.
+TRACKED_WORDS = 65536
+
 # Words reported as the keywords of a file.
 KEYWORDS = 10
 
@@ -106,15 +111,15 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def approx_heavy_words(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """Words making up at least `share` of all tokens, with their counts.
+    """Words making up at least `share` of all tokens, with estimated counts.
 
-    Counts are combined per task before the shuffle and the token total is a
-    scalar subquery over the same counts, so the scan feeds both.  The counts
-    are exact, which is within any error the estimate is allowed.
+    One pass keeps a summary of bounded size in every task, so the vocabulary is never
+    shuffled.  A count is at most 0.003 % of all tokens too high and never too low.
     """
-    counts = word_counts(_text(spark, data_dir))
-    total = counts.select(F.sum("n")).scalar()
-    return counts.where(F.col("n") >= F.lit(share) * total).select("word", "n")
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(math.ceil(2 / share)), F.lit(TRACKED_WORDS))
+    summary = explode_tokens(_text(spark, data_dir)).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    found = summary.select("total", F.inline("top").alias("word", "n"))
+    return found.where(F.col("n") >= F.lit(share) * F.col("total")).select("word", "n")
 
 
 COMMA_TERM_COUNT_SQL = f"""

@@ -70,5 +70,6 @@ def test_heavy_words_read_the_text_once(spark, small):
     df = words.approx_heavy_words(spark, small)
     df.collect()
     final = plan(df)
-    # The token total reuses the word-count shuffle instead of scanning the lines again.
-    assert "ReusedExchange" in final
+    # One scan feeds words and total, and no word is sent to a task of its own.
+    assert final.split("== Initial Plan ==")[0].count("Scan parquet") == 1
+    assert "hashpartitioning" not in final
