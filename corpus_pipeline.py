@@ -3,8 +3,9 @@
 Each stage takes the documents that its predecessor left, as a table, and its result
 is written and read again, so a lost executor never repeats an earlier stage.
 
-1. quality: documents that break a quality rule go.
-2. near_duplicates: of each class of near duplicates the document with the smallest id stays.
+1. quality: documents that break a quality rule go; the others are numbered.
+2. near_duplicates: of each class of near duplicates the document with the smallest id stays,
+   and of several with that id, or of documents without one, the first by number.
 3. secrets: credentials and keys in the texts are replaced by a mark.
 4. mixture: sources are mixed to their target weights; a document is repeated or left out as a whole.
 5. packing: documents are tokenised and packed into sequences of 2048 tokens.
@@ -35,15 +36,16 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass all quality rules."""
-    return apply_quality_rules(docs.select(*COLUMNS)).where("kept").select(*COLUMNS)
+    """The documents that pass all quality rules, and `row`, a number of their own, which holds once they are written."""
+    return apply_quality_rules(docs.select(*COLUMNS)).where("kept").select(*COLUMNS, F.monotonically_increasing_id().alias("row"))
 
 
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class whose five-word runs are 80 % the same.  Documents without an id stay."""
-    classes = written(near_duplicates(docs, words=5, least=80), "near-duplicates")
-    gone = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(broadcast_if_small(gone), "doc_id", "left_anti").select(*COLUMNS)
+    """One document of each class whose five-word runs are 80 % the same.  Ids may repeat or be null, so `row` tells documents apart."""
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    classes = written(near_duplicates(docs.select(place.alias("place"), "text"), "place", words=5, least=80), "near-duplicates")
+    gone = classes.where(F.col("place.row") != F.col("component_id.row")).select("place.row")
+    return docs.join(broadcast_if_small(gone), "row", "left_anti").select(*COLUMNS)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

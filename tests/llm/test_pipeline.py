@@ -37,6 +37,17 @@ def test_each_stage_takes_effect(spark, scratch):
     assert {d for r in seen["best-fit packing"].collect() for d in r["doc_ids"]} == set(mixed)
 
 
+def test_one_copy_stays_whatever_the_ids(spark, scratch):
+    texts = [prose(i) for i in range(5)]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (3, texts[2] + " end"), (3, texts[3]), (None, texts[4]), (4, texts[4])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("quality rules", "n-gram Jaccard join"):
+        docs = corpus_pipeline.written(stages[name](spark, docs.repartition(3), ""), "stage-test")
+    left = sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=str)
+    assert left == sorted([(1, texts[0]), (None, texts[1]), (2, texts[2]), (3, texts[3]), (4, texts[4])], key=str)
+
+
 def test_odd_and_empty_tables(spark, scratch):
     for docs in (odd_documents(spark), odd_documents(spark).limit(0)):
         rows = docs.count()
