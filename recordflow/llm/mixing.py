@@ -10,6 +10,9 @@
 3. A shard lines up its documents in a seeded random order and takes its quota of
    blocks: whole rounds first, then neighbouring blocks from a seeded place on.
    Only the documents at the two ends of that run are taken in part.
+4. For users who want whole documents, the source's shards stand in one line.  Every
+   document comes as often as the target holds the whole source, and those at the
+   head of the line once more, up to the document that comes nearest to the target.
 
 Shards are seeded groups of a source's documents, more for a larger source, so
 that no task holds a whole large source.  All choices depend on the seed and the
@@ -99,7 +102,8 @@ def mix_sources(
     """`docs` with `source_size`, `target` (both of its source), `taken` and `copies`.
 
     `taken` is the number of the document's words in the mix, repeats counted.  `copies`
-    is for users who want whole documents: how many of the chosen blocks hold its first word.
+    is for users who want whole documents: how often to take it.  A source's copies miss its
+    target by less than one document, and a source with a target has one document at least.
     """
     hashed = F.xxhash64(F.lit(seed), F.col(key), F.col(size))
     rows = docs.drop("source_size", "target", "taken", "copies").withColumns({"_order": hashed, "_bucket": F.pmod(F.xxhash64(F.lit(seed + 1), hashed), F.lit(BUCKETS))})
@@ -119,8 +123,10 @@ def mix_sources(
         F.sum("bucket_size").alias("_shard_size"), F.collect_set("_bucket").alias("_buckets")
     )
     shards = apportioned(shards.withColumn("_most", ceiling * blocks("_shard_size")), "_shard_size", "source_quota", "_most", ["source"], ["_shard"], "_quota")
+    ahead = Window.partitionBy("source").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = shards.withColumn("_ahead", F.coalesce(F.sum("_shard_size").over(ahead), F.lit(0)))
     plan = shards.select(
-        F.col("source").alias("_source"), F.explode("_buckets").alias("_in"), "_shard", "source_size", "target", "_quota", "_shard_size"
+        F.col("source").alias("_source"), F.explode("_buckets").alias("_in"), "_shard", "source_size", "target", "_quota", "_shard_size", "_ahead"
     )
     lined_up = Window.partitionBy("_source", "_shard").orderBy("_order", key, size)
     n = blocks("_shard_size")
@@ -128,17 +134,20 @@ def mix_sources(
     last = first + F.pmod(F.col("_quota"), n)
     begin, end = F.col("_end") - F.col(size), F.col("_end")
     overlap = lambda a, b: F.greatest(F.least(end, b * block_words) - F.greatest(begin, a * block_words), F.lit(0))
-    holds = lambda a, b: ((begin >= a * block_words) & (begin < b * block_words)).cast("long")
     rounds = F.floor(F.col("_quota") / n)
     some = F.col(size) > 0
+    whole = F.floor(F.try_divide("target", "source_size"))
+    rest = F.col("target") - whole * F.col("source_size")
+    place = F.col("_ahead") + begin
+    once_more = (place + F.col(size) / 2 < rest) | ((place == 0) & (whole == 0) & (rest > 0))
     return (
         rows.join(broadcast_if_small(plan), F.col(source).eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_in")))
         .withColumn("_end", F.sum(size).over(lined_up.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumns(
             {
                 "taken": F.when(some, rounds * F.col(size) + overlap(first, last) + overlap(F.lit(0), last - n)).otherwise(0).cast("long"),
-                "copies": F.when(some, rounds + holds(first, last) + holds(F.lit(0), last - n)).otherwise(0).cast("long"),
+                "copies": F.when(some, whole + once_more.cast("long")).otherwise(0).cast("long"),
             }
         )
-        .drop("_order", "_bucket", "_source", "_in", "_shard", "_quota", "_shard_size", "_end")
+        .drop("_order", "_bucket", "_source", "_in", "_shard", "_quota", "_shard_size", "_ahead", "_end")
     )

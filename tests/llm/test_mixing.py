@@ -63,6 +63,18 @@ def test_taken_words_come_near_targets_and_reruns_agree(spark):
     assert sorted(map(str, again)) == sorted(map(str, found))
 
 
+def test_whole_documents_miss_a_target_by_less_than_one(spark):
+    sizes = {"few": [700, 0, 900, 800], "long": [30000] + [40] * 5000, "many": [i % 90 for i in range(3000)], "one": [400000], "other": [90000]}
+    rows = [(10000 * k + i, s, n) for k, (s, many) in enumerate(sizes.items()) for i, n in enumerate(many)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    for seed in range(3):
+        mix = mix_sources(docs, shard_words=20000, seed=seed)
+        whole = mix.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("whole"), F.first("target").alias("target"), F.max("copies").alias("most"))
+        for r in whole.collect():
+            assert r["whole"] > 0 and r["most"] <= 3
+            assert abs(r["whole"] - r["target"]) < max(sizes[r["source"]])
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = odd_documents(spark).withColumn("size", F.coalesce(F.length("text"), F.lit(0)).cast("long")).withColumn("target", F.lit("clash"))
     assert mix_sources(docs).count() == docs.count()
