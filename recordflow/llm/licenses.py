@@ -48,7 +48,7 @@ LICENSE_NAMES = (
     LicenseTemplate("gpl", "general public license", 1),
 )
 
-#: Opening passages of common licences, to be found even if a few words differ.
+#: Opening passages of common licences, to be found even if a few words differ, and further names, to be found word for word.
 LICENSE_TEXTS = (
     LicenseTemplate(
         "mit",
@@ -69,9 +69,51 @@ LICENSE_TEXTS = (
         "redistribution and use in source and binary forms with or without modification are permitted provided that "
         "the following conditions are met",
     ),
-    LicenseTemplate("cc-by", "under cc by 4 0", 1),
-    LicenseTemplate("cc-by-sa", "under cc by sa 4 0", 1),
-    LicenseTemplate("cc-by-nc", "under cc by nc 4 0", 1),
+    LicenseTemplate(
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+        "granted provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    LicenseTemplate(
+        "mpl",
+        "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+        "distributed with this file you can obtain one at",
+    ),
+    LicenseTemplate("unlicense", "this is free and unencumbered software released into the public domain"),
+    *(
+        LicenseTemplate(label, words, 1)
+        for label, words in (
+            ("mpl", "mozilla public license"),
+            ("isc", "isc license"),
+            ("bsd", "bsd license"),
+            ("lgpl", "lesser general public license"),
+            ("agpl", "affero general public license"),
+            ("epl", "eclipse public license"),
+            ("bsl", "boost software license"),
+            ("cc0", "under cc0"),
+            ("cc0", "cc0 1 0"),
+            ("cc0", "publicdomain zero 1 0"),
+        )
+    ),
+    # The number after the last word tells CC BY from CC BY-SA; "licenses" begins the path of the licence's address.
+    *(
+        LicenseTemplate("cc-" + kind.replace(" ", "-"), f"{before} {kind} {version}", 1)
+        for kind in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd")
+        for before in ("cc", "licenses")
+        for version in (1, 2, 3, 4)
+    ),
+    *(
+        LicenseTemplate(label, f"commons {name} {after}", 1)
+        for label, name in (
+            ("cc-by", "attribution"),
+            ("cc-by-sa", "attribution sharealike"),
+            ("cc-by-nc", "attribution noncommercial"),
+            ("cc-by-nd", "attribution noderivatives"),
+            ("cc-by-nc-sa", "attribution noncommercial sharealike"),
+            ("cc-by-nc-nd", "attribution noncommercial noderivatives"),
+        )
+        for after in (1, 2, 3, 4, "license")
+    ),
 )
 
 

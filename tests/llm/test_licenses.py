@@ -40,6 +40,22 @@ def test_names_equal_a_plain_search(spark):
     assert not any(labels[t] for t in TEXTS)
 
 
+def test_further_licences_and_versions(spark):
+    notices = {
+        "Subject to the terms of the Mozilla Public License, v. 2.0.": {"mpl"},
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": {"isc"},
+        "Released under CC0.": {"cc0"},
+        "Licensed under CC BY-NC-SA 4.0.": {"cc-by-nc-sa"},
+        "Text: CC BY 3.0": {"cc-by"},
+        "https://creativecommons.org/licenses/by-sa/2.5/": {"cc-by-sa"},
+        "Creative Commons Attribution-NonCommercial 4.0 International": {"cc-by-nc"},
+        "cc by the way": set(),
+    }
+    rows = with_licenses(spark.createDataFrame([(t,) for t in notices], "text string")).collect()
+    assert {r["text"]: {TEMPLATES[s["template"]].label for s in r["licenses"]} for r in rows} == notices
+
+
 def test_no_python_runs_on_the_texts(spark, capsys):
     with_licenses(odd_documents(spark)).explain("extended")
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out.split("Physical Plan")[1])
