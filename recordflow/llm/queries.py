@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from recordflow.llm.chat import format_conversations, learned_text, read_turns, text_part
 from recordflow.llm.jaccard import near_duplicates
 from recordflow.llm.language import learn_languages, with_language
 from recordflow.llm.licenses import LICENSE_NAMES, LICENSE_TEXTS, with_licenses
 from recordflow.llm.lines import without_repeated_lines
 from recordflow.llm.mixing import mix_sources
 from recordflow.llm.packing import document_pieces, packed
+from recordflow.llm.periodic import with_runs
+from recordflow.llm.phrases import best_phrases
 from recordflow.llm.quality import apply_quality_rules
 from recordflow.llm.repeats import without_repeats
 from recordflow.llm.secrets import scan_versions
@@ -124,3 +127,40 @@ def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without lines that stand in an earlier place, and where it stood."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "kept_spans", "kept")
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most clearly."""
+    return best_phrases(read_table(spark, data_dir, "documents").select("text", "lang"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, then read back: digests of its turns and of what is learned from."""
+    turns = conversations.select("conv_id", "turn", "role", text_part(F.col("text")).alias("content"))
+    found = format_conversations(turns)
+    lines = F.transform(read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    read = found.select("conv_id", "n_turns", "formatted", F.array_join(lines, "").alias("turns"), learned_text(F.col("formatted"), F.col("loss")).alias("learned"))
+    return read.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("turns", 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in every document, and digests of all runs and of the text without them."""
+    found = with_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    digests = found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        longest.alias("longest"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    exponent = F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli")
+    return digests.select("doc_id", "n_runs", "longest.start", "longest.length", "longest.period", exponent, "runs_sha256", "collapsed_sha256")
