@@ -112,7 +112,7 @@ def _suffix_sender(bitmap: np.ndarray, large: dict[tuple[str, int], int], groups
             words = np.where(bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & _ONE, words, np.uint64(0))
             suffixes = np.zeros((len(words), DEPTH), dtype=np.uint64)
             suffixes[:, 0] = words
-            for i in range(1, DEPTH):
+            for i in range(1, min(DEPTH, len(words))):
                 goes_on = (piece[i:] == piece[:-i]) & (suffixes[: len(words) - i, i - 1] > 0)
                 suffixes[: len(words) - i, i] = np.where(goes_on, words[i:], np.uint64(0))
             suffixes = suffixes[suffixes[:, 1] > 0]  # single words are counted already
