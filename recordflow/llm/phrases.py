@@ -36,7 +36,7 @@ from recordflow.operators.joins import broadcast_if_small
 #: Longest phrase, in words.
 DEPTH = 4
 #: Texts handled together, in bytes.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 #: The frequent words' hashes are marked in a bitmap of 2**FILTER_BITS bits (16 MB); two words on one bit cost work, not results.
 FILTER_BITS = 27
 
@@ -175,7 +175,7 @@ def _subtree_reader(least: int):
     return read
 
 
-def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 30, budget: int = 1 << 21) -> tuple[DataFrame, DataFrame]:
+def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 30, budget: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
     """All phrases of one to four words that occur `least` times or more, as `lang`, `words` (an array) and `n`; and each language's number of words."""
     texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     counted = texts.mapInArrow(_count_words, "lang string, hash long, word string, n long")
