@@ -303,15 +303,17 @@ def employee_current_upsert(spark: SparkSession, data_dir: str, table_dir: str |
     file never overwrites a newer line and a re-sent file changes nothing.  Merged
     files are listed beside the table and not merged again; after a stop between a
     merge and its entry in the list the same rows are written again, which the table
-    resolves to one row per id.
+    resolves to one row per id.  Merges are numbered on from run to run, and the
+    table compacts itself every few of them.
     """
     folder = table_dir or new_output_dir(spark, "employee_current")
     table, applied = current_employee_table(f"{folder}/rows"), f"{folder}/applied"
     lines = _emp_lines(spark, data_dir)
     # An empty first entry makes the list of merged files readable before there are any.
     spark.createDataFrame([], "path string, batch_id int").write.mode("append").parquet(applied)
-    for batch_id, due in enumerate((F.col("arrived_at").isNull(), F.col("arrived_at").isNotNull())):
-        merged = spark.read.schema("path string, batch_id int").parquet(applied).where(F.col("batch_id") == batch_id).select("path")
+    last = spark.read.schema("path string, batch_id int").parquet(applied).agg(F.max("batch_id")).first()[0]
+    for batch_id, due in enumerate((F.col("arrived_at").isNull(), F.col("arrived_at").isNotNull()), 0 if last is None else last + 1):
+        merged = spark.read.schema("path string, batch_id int").parquet(applied).select("path")
         new = lines.where(due).join(broadcast_if_small(merged.distinct()), "path", "left_anti")
         table.merge(parse_employees(new, keep=("path", "line_no")), batch_id)
         new.select("path", F.lit(batch_id).alias("batch_id")).distinct().write.mode("append").parquet(applied)

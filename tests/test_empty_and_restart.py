@@ -44,10 +44,10 @@ def test_no_lines_give_no_rows(spark, data_root, empty_dir, job):
 def test_a_second_upsert_stores_nothing_new(spark, data_root, scratch):
     table = f"{scratch}/upsert-twice"
     first = employees.employee_current_upsert(spark, f"{data_root}/sf0.001", table).collect()
-    stored = spark.read.parquet(f"{table}/rows").count()
+    stored = spark.read.parquet(f"{table}/rows/0").count()
     again = employees.employee_current_upsert(spark, f"{data_root}/sf0.001", table).collect()
     assert sorted(map(str, again)) == sorted(map(str, first))
-    assert spark.read.parquet(f"{table}/rows").count() == stored
+    assert spark.read.parquet(f"{table}/rows/0").count() == stored
 
 
 def test_an_error_while_sizing_departments_fails_the_join(spark, data_root, scratch, monkeypatch):

@@ -92,4 +92,4 @@ def test_word_counts_over_a_backlog_in_one_file_per_batch(spark):
     got = {r["word"]: r["n"] for r in current_rows(spark, word_count_table(out), ["word", "n"]).collect()}
     assert got == dict(want)
     # Each delivery holds words, so at least one batch per delivery published counts.
-    assert len([p for p in os.listdir(out) if p.startswith("batch_id=")]) >= len(DELIVERIES)
+    assert len([p for p in os.listdir(f"{out}/0") if p.startswith("batch_id=")]) >= len(DELIVERIES)
