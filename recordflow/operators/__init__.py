@@ -15,7 +15,7 @@ from recordflow.operators.parsing import (
 )
 from recordflow.operators.ranking import arg_extreme, range_sorted, top_k_with_rank, with_position
 from recordflow.operators.records import distinct_tagged, tag_records, validity_counts, with_verdict
-from recordflow.operators.sinks import joined_line, read_text_lines, split_key_value, write_text
+from recordflow.operators.sinks import joined_line, read_text_lines, refuse_separator, split_key_value, write_text
 from recordflow.operators.tokens import explode_tokens, term_count, word_counts
 
 __all__ = [
@@ -42,6 +42,7 @@ __all__ = [
     "project_fields",
     "range_sorted",
     "read_text_lines",
+    "refuse_separator",
     "resent_files",
     "semi_join",
     "skip_long_lines",

@@ -43,6 +43,19 @@ def write_text(
     writer.text(path)
 
 
+def refuse_separator(df: DataFrame, cols: Sequence[str], sep: str = "\t") -> None:
+    """Raise `ValueError` if a value of `cols` holds `sep` or a line feed, which would shift the fields when read back.
+
+    Call it before `write_text`, so that nothing is written.  `df` has `path` and `line_no`, which the error names.
+    """
+    broken = F.lit(False)
+    for c in cols:
+        broken = broken | F.coalesce(F.contains(F.col(c), F.lit(sep)) | F.contains(F.col(c), F.lit("\n")), F.lit(False))
+    found = df.where(broken).select("path", "line_no").take(1)
+    if found:
+        raise ValueError(f"text can't hold the separator inside a field: {found[0]['path']}:{found[0]['line_no']}")
+
+
 def split_key_value(value: str = "value", sep: str = "\t") -> tuple[Column, Column]:
     """A written `key SEP value` line as (key, value), split at the last `sep`,
     so a key may itself hold the separator."""

@@ -23,6 +23,7 @@ from recordflow.operators import (
     parse_employees,
     project_fields,
     read_text_lines,
+    refuse_separator,
     resent_files,
     split_key_value,
     strict_employee_rows,
@@ -255,8 +256,14 @@ SELECT {band_sql('age')} AS band, id, name, age, gender, salary FROM employees
 
 def employee_band_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write employee rows as `id TAB name TAB age TAB gender TAB salary` into one folder per
-    age band, each ordered by name in byte order; returns the folders read back."""
+    age band, each ordered by name in byte order; returns the folders read back.
+
+    A name may hold tabs.  An id or gender can't, as tab-separated text would give other
+    fields back: the job then fails, naming path and line, before it writes anything.
+    """
     out = out_dir or new_output_dir(spark, "employee_band_write")
+    commas = _emp_lines(spark, data_dir, ".csv")  # fields of tab files hold no tabs
+    refuse_separator(parse_employees(commas.where(F.contains("line", F.lit("\t")))), ["id", "gender"])
     rows = _banded(spark, data_dir)
     write_text(rows, out, list(EMPLOYEE_COLUMNS), order_by=["name", "path", "line_no"], partition_by=["band"])
     back = read_text_lines(spark, out, "value string, band int")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import byte_length, is_blank_line, strip_cr
 from recordflow.operators import line_offsets, n_line_records, skip_long_lines, write_text
 from recordflow.plans.sql import strip_cr_sql
-from recordflow.session import new_output_dir
+from recordflow.session import ensure_checkpoint_dir, new_output_dir
 from recordflow.sources import read_lines
 
 # Lines per record of the N-line reader.
@@ -42,7 +42,8 @@ def line_offsets_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Every text line with its byte offset; writes `offset TAB line` and returns
     `path`, `offset`, `line` (without a trailing CR)."""
     out = out_dir or new_output_dir(spark, "line_offsets")
-    offsets = line_offsets(_text(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    offsets = line_offsets(_text(spark, data_dir)).checkpoint()  # written as text and returned, computed once
     write_text(offsets, out, ["offset", "line"])
     return offsets
 

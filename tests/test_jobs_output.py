@@ -105,3 +105,21 @@ def test_strict_scan_returns_rows_of_clean_input(spark):
         ("/a.csv", 1, "1", "Ann", 34, "f", 5000),
         ("/b.tsv", 1, "2", "Bo", 20, "m", 7),
     ]
+
+
+@pytest.mark.parametrize("line", ["1\tz,Ann,30,f,5", "1,Ann,30,f\t,5"])
+def test_rows_that_tab_separated_text_cannot_hold_are_refused(spark, scratch, line):
+    """The lines are made up; in a comma file a tab may stand inside a field."""
+    folder, target = f"{scratch}/tabs-{line.index(chr(9))}", out_dir()
+    lines = [("/e/ok.csv", 1, "7,Bo\tb,31,m,6", None), ("/e/bad.csv", 4, line, None), ("/e/ok.tsv", 1, "8\tCy\t20\tf\t7", None)]
+    spark.createDataFrame(lines, "path string, line_no long, line string, arrived_at timestamp").write.parquet(f"{folder}/emp_lines.parquet")
+    with pytest.raises(ValueError, match="/e/bad.csv:4"):
+        employees.employee_band_write(spark, folder, target)
+    assert not os.path.exists(target)
+
+
+def test_a_name_may_hold_tabs(spark, scratch):
+    folder = f"{scratch}/tab-in-name"
+    lines = [("/e/ok.csv", 1, "7,Bo\tb,31,m,6", None)]
+    spark.createDataFrame(lines, "path string, line_no long, line string, arrived_at timestamp").write.parquet(f"{folder}/emp_lines.parquet")
+    assert [tuple(r) for r in employees.employee_band_write(spark, folder, out_dir()).collect()] == [(2, "7", "Bo\tb", 31, "m", 6)]
