@@ -3,14 +3,15 @@
 Two lines are equal if they have the same words, whatever the case of A-Z and the
 white space between them.  Digests of all lines are grouped over the whole corpus; the
 earliest occurrence, in the document with the smallest key and there the first, stays,
-and the others go with their line feed.
+and the others go with their line feed.  Documents are written with a row number first,
+which ranks those that share a key.
 
 A frequent line is one row per task when digests are grouped, and its documents are dealt
 to 64 shares when they learn that it goes, so no line's documents meet in one task.
 
-Defined cases: lines without a word always stay; a null text counts as empty; documents
-that share a key rank alike, so that none of them loses a line to another; null keys rank
-last; an empty table gives an empty result; added columns replace those of the same name.
+Defined cases: lines without a word always stay; a null text counts as empty; null keys
+rank last; repeated rows are documents of their own, of which the first keeps its lines; an
+empty table gives an empty result; added columns replace those of the same name.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.storage import written
-from recordflow.llm.text_block import TextBlock, mixed, text_blocks
+from recordflow.llm.text_block import TextBlock, mixed, text_blocks, unused_name
 from recordflow.operators.joins import broadcast_if_small
 
 #: Parts to which the documents of one line are dealt; a 64-bit mask tells which of them a line needs.
@@ -119,34 +120,32 @@ def _column_function(run: Callable[..., pa.Array], kind: str, *names: str):
     return F.arrow_udf(run, kind).asNondeterministic()  # so that no filter on its result runs it again
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The lines that documents have to give up to earlier documents: `key`, `content` (hash of the text), `gone` (digests)."""
-    whole = F.col(f"`{text}`")
+def repeated_lines(docs: DataFrame, key: str, text: str, row: str) -> DataFrame:
+    """The lines that documents have to give up to earlier ones: `row`, a document's number, and `gone` (digests)."""
     digests = _column_function(_digests, "array<struct<digest:bigint,second:bigint>>", "texts")
-    rows = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(whole).alias("content"), digests(whole).alias("lines"))
-    lines = written(rows.select("key", "content", F.inline("lines")), "line-digests")
-    share = F.pmod("content", F.lit(SHARES)).cast("int")
+    rank = F.struct(F.col(f"`{key}`").isNull(), F.col(f"`{key}`"), F.col(row))
+    lines = written(docs.select(rank.alias("rank"), F.col(row).alias("row"), digests(F.col(f"`{text}`")).alias("lines")).select("rank", "row", F.inline("lines")), "line-digests")
+    share = F.pmod(F.xxhash64("row"), F.lit(SHARES)).cast("int")
     places = lines.groupBy("digest", "second").agg(
-        F.min("key").alias("first"),
-        F.max("key").alias("last"),
-        F.max(F.col("key").isNull()).alias("unranked"),
+        F.min("rank").alias("first"),
+        F.min("row").alias("low"),
+        F.max("row").alias("high"),
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), share)).alias("shares"),
     )
-    places = places.where((F.col("first") != F.col("last")) | (F.col("first").isNotNull() & F.col("unranked")))
     needed = F.filter(F.sequence(F.lit(0), F.lit(SHARES - 1)), lambda s: F.call_function("getbit", F.col("shares"), s) == 1)
-    places = places.select("digest", "second", "first", F.explode(needed).alias("share"))
-    later = lines.withColumn("share", share).join(places, ["digest", "second", "share"]).where(~F.col("key").eqNullSafe(F.col("first")))
-    return later.groupBy("key", "content").agg(F.collect_set("digest").alias("gone"))
+    places = places.where(F.col("low") != F.col("high")).select("digest", "second", F.col("first")[row].alias("first"), F.explode(needed).alias("share"))
+    later = lines.drop("rank").withColumn("share", share).join(places, ["digest", "second", "share"]).where(F.col("row") != F.col("first"))
+    return later.groupBy("row").agg(F.collect_set("digest").alias("gone"))
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with `kept`, the text that is left; `kept_spans`, its stretches in the original (code points, end
     exclusive); `n_lines`, the lines with words; and `n_removed`, how many of them went."""
     added = ("kept", "kept_spans", "n_lines", "n_removed")
-    gone = broadcast_if_small(written(repeated_lines(docs, key, text), "repeated-lines"))
-    whole = F.col(f"d.`{text}`")
-    same = F.col(f"d.`{key}`").eqNullSafe(F.col("g.key")) & (F.xxhash64(whole) == F.col("g.content"))
-    cleaned = _column_function(_without, _CLEANED, "texts", "gone")(whole, F.col("g.gone"))
+    row = unused_name(docs, "row")
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    gone = broadcast_if_small(written(repeated_lines(numbered, key, text, row), "repeated-lines"))
+    cleaned = _column_function(_without, _CLEANED, "texts", "gone")(F.col(f"d.`{text}`"), F.col("g.gone"))
     others = [F.col(f"d.`{c}`") for c in docs.columns if c not in added]
-    found = docs.alias("d").join(gone.alias("g"), same, "left").select(F.struct(*others).alias("row"), cleaned.alias("result"))
+    found = numbered.alias("d").join(gone.alias("g"), F.col(f"d.{row}") == F.col("g.row"), "left").select(F.struct(*others).alias("row"), cleaned.alias("result"))
     return found.select("row.*", "result.*")

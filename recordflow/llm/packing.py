@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -33,6 +34,9 @@ from recordflow.llm.text_block import unused_name
 #: How byte-level vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that the split pattern would go through step by step until its stack is full.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 PIECE = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:array<int>>>"
 
 
@@ -44,6 +48,21 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encoded(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of `text`, however long its white space.
+
+    The split pattern makes all white space one piece, but for a last character that has text after it:
+    that belongs to the next piece.  Long white space is cut out by this rule and encoded by itself.
+    """
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : space.start()])
+        ids += encoding._encode_single_piece(text[space.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def document_pieces(docs: DataFrame, ranks_path: str, capacity: int = 2048, text: str = "text", end_id: int = 0, keep_ids: bool = False) -> DataFrame:
     """One row per piece: the columns of `docs` but the text, and `piece`, `start`, `length`, `ids_crc32`, `ids`.
 
@@ -51,10 +70,10 @@ def document_pieces(docs: DataFrame, ranks_path: str, capacity: int = 2048, text
     """
 
     def cut(texts: pa.Array) -> pa.Array:
-        encode = tokenizer(ranks_path).encode_ordinary
+        encoding = tokenizer(ranks_path)
         rows = []
         for value in texts:
-            ids = np.array([*encode(value.as_py() or ""), end_id], dtype="<u4")
+            ids = np.array([*encoded(encoding, value.as_py() or ""), end_id], dtype="<u4")
             first = len(ids) % capacity or capacity
             ends = [*range(first, len(ids), capacity), len(ids)]
             rows.append(

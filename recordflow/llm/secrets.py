@@ -8,7 +8,8 @@ joins the findings of the ledger back to all rows.  A changed pattern is a new
 version of its rule, so it scans everything again and leaves the other rules alone.
 
 Defined cases: null counts as an empty text and has no secrets; equal texts are
-scanned once and all get the findings; an empty table gives an empty result; a
+scanned once and all get the findings; contents that two jobs scanned at the same time
+have each finding once; an empty table gives an empty result; a
 column named `secrets` is replaced.  Spans count code points, end exclusive.
 """
 
@@ -46,13 +47,28 @@ class SecretRule:
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
 
+#: A key goes to its END line.  One that is cut off goes as far as its headers and key characters do; a
+#: BEGIN line in a sentence has none, and the sentence stays.
+PRIVATE_KEY = r"""(?x)
+    -----BEGIN\x20(?:[A-Z0-9]+\x20){0,4}PRIVATE\x20KEY(?:\x20BLOCK)?-----
+    (?:
+        [^-]*+ (?:-(?!----)[^-]*+)*+ -----END\x20(?:[A-Z0-9]+\x20){0,4}PRIVATE\x20KEY(?:\x20BLOCK)?-----
+    |
+        (?:(?:\s|\\[nr])*+ [A-Za-z-]++:\x20[^\r\n\\]*+)*+
+        (?:
+            (?:(?:\s|\\[nr])*+ [A-Za-z0-9+/=]{16,}+)++ (?:(?:\s|\\[nr])*+ [A-Za-z0-9+/=]++)?
+        |
+            (?:\s|\\[nr])*+ [A-Za-z0-9+/=]++ (?=\s*+\Z)
+        )?
+    )"""
+
 SECRET_RULES = (
     SecretRule("assign", r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     SecretRule("access", r"AKIA[A-Z0-9]+", 0, 20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("host_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,})"),
-    SecretRule("signed_token", r"\beyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
+    SecretRule("signed_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
 )
 
 
@@ -93,16 +109,21 @@ def content_address(text: str) -> Column:
 
 
 def update_ledger(versions: DataFrame, ledger: str, text: str = "text", rules: Sequence[SecretRule] = SECRET_RULES) -> None:
-    """Scans the contents of `versions` by the rules that have not seen them and appends one row for each."""
+    """Scans the contents of `versions` by the rules that have not seen them and appends one row for each.
+
+    Contents are compared by their address, so only texts with something left to scan are moved.
+    """
     known = read_ledger(versions, ledger).groupBy("content").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("done"))
-    contents = (
-        versions.select(content_address(text).alias("content"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-        .groupBy("content")
-        .agg(F.first("text").alias("text"))  # combined in the reading tasks, so copies do not travel
-    )
+    texts = versions.select(content_address(text).alias("content"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     every_rule = F.array(*[F.lit(rule.version) for rule in rules])
-    unseen = F.array_except(every_rule, F.coalesce("done", F.array().cast("array<string>")))
-    todo = contents.join(known, "content", "left").select("content", "text", unseen.alias("rules")).where(F.size("rules") > 0)
+    if known.take(1):
+        unseen = F.array_except(every_rule, F.coalesce("done", F.array().cast("array<string>")))
+        wanted = texts.select("content").distinct().join(known, "content", "left").select("content", unseen.alias("rules"))
+        texts = texts.join(broadcast_if_small(wanted.where(F.size("rules") > 0)), "content")
+    else:
+        texts = texts.withColumn("rules", every_rule)
+    # Combined in the reading tasks, so copies do not travel.
+    todo = texts.groupBy("content").agg(F.first("text").alias("text"), F.first("rules").alias("rules"))
     todo.select("content", "rules", _scanner(rules)("text", "rules").alias("spans")).write.mode("append").parquet(ledger)
 
 
@@ -115,7 +136,7 @@ def scan_versions(versions: DataFrame, ledger: str, text: str = "text", rules: S
     place = F.create_map(*[x for i, rule in enumerate(rules) for x in (F.lit(rule.version), F.lit(i))])
     current = F.filter("spans", lambda s: F.element_at(place, s["rule"]).isNotNull())
     ordered = F.array_sort(
-        F.transform(F.flatten(F.collect_list("current")), lambda s: F.struct(s["start"].alias("start"), F.element_at(place, s["rule"]).alias("place"), s["end"].alias("end"), F.substring_index(s["rule"], "@", 1).alias("kind")))
+        F.transform(F.array_distinct(F.flatten(F.collect_list("current"))), lambda s: F.struct(s["start"].alias("start"), F.element_at(place, s["rule"]).alias("place"), s["end"].alias("end"), F.substring_index(s["rule"], "@", 1).alias("kind")))
     )
     findings = (
         read_ledger(versions, ledger)

@@ -16,17 +16,16 @@ def plain(line: str) -> str:
 
 
 def expected(rows: list[tuple[int | None, str | None]]) -> list[tuple]:
-    rank = lambda key: (key is None, key or 0)
-    first: dict[str, int | None] = {}
-    for key, text in sorted(rows, key=lambda r: rank(r[0])):
+    first: dict[str, int] = {}  # the row that keeps a line: ranked by id, null last, then by row
+    for row, (_, text) in sorted(enumerate(rows), key=lambda r: (r[1][0] is None, r[1][0] or 0, r[0])):
         for line in (text or "").split("\n"):
-            first.setdefault(plain(line), key)
+            first.setdefault(plain(line), row)
     out = []
-    for key, text in rows:
+    for row, (key, text) in enumerate(rows):
         kept, spans, at, seen, removed = "", [], 0, set(), 0
         for line in re.findall("[^\n]*\n|[^\n]+", text or ""):
             words = plain(line)
-            if words and (first[words] != key or words in seen):
+            if words and (first[words] != row or words in seen):
                 removed += 1
             else:
                 kept += line
@@ -62,5 +61,12 @@ def test_a_line_of_every_document_stays_once(spark):
     assert found(docs) == expected(rows)
 
 
+def test_repeated_rows_and_shared_ids_keep_one_copy(spark):
+    rows = [(1, "one line"), (1, "one line"), (None, "two\nthree"), (None, "three\nfour"), (None, "one line"), (2, "five"), (2, "five\nsix"), (2, "six")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(docs) == expected(rows)
+    assert sorted(" ".join(r[1] for r in found(docs)).split()) == ["five", "four", "line", "one", "six", "three", "two"]
+
+
 def test_empty_table(spark):
     assert found(spark.createDataFrame([], SCHEMA)) == []

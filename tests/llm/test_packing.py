@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from recordflow.llm.packing import best_fit, document_pieces, packed, sequences
+from recordflow.llm.packing import best_fit, document_pieces, encoded, packed, sequences, tokenizer
 from tests.llm.odd_rows import odd_documents
 
 
@@ -43,6 +43,19 @@ def test_packed_pieces_give_every_document_back(spark, ranks_path):
     assert all(len(s["input_ids"]) == s["n_tokens"] <= 64 for s in whole)
 
 
+def test_ids_of_long_white_space(ranks_path):
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    spaces = [" " * 1_000_000, "\n" * 1_000_000, " \n\t\u3000\x85" * 200_000, "\n" * 1500 + " ", " " * 1500 + "\n", " " * 999, " " * 1000, " " * 1001, "\x1c" * 1200]
+    for space in spaces:
+        for text in (space, f"{space}a mill", f"the{space}mill's", f"1{space}", f"é{space}... {space}!", f"{space}\x1c{space}"):
+            assert encoded(tokenizer(ranks_path), text) == reference.encode(text, add_special_tokens=False).ids, (space[:3], len(space), text[:3])
+
+
+def test_long_white_space_is_packed(spark, ranks_path):
+    docs = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b"), (2, "\n" * 1_000_000)], "doc_id long, text string")
+    assert packed(document_pieces(docs, ranks_path)).agg({"length": "sum"}).first()[0] > 1_000_000
+
+
 def fewest(lengths: list[int], capacity: int) -> int:
     """The fewest sequences, by trying every partition of a few pieces."""
 
