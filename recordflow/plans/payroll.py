@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions import field, split_literal, strip_cr
-from recordflow.operators import last_per_key, lookup_join
+from recordflow.operators import last_per_key, lookup_join, parse_employees
 from recordflow.plans.employees import employees
 from recordflow.plans.feeds import business_date
 from recordflow.plans.sql import DEPARTMENTS_CTE, EMPLOYEES_CTE, strip_cr_sql
@@ -158,3 +158,48 @@ def adjusted_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         if rest[1, 1] > 1e-9 * women:
             adjusted = math.expm1(rest[1, 2] / rest[1, 1])
     return spark.createDataFrame([(people, raw, adjusted)], "employees long, raw_gap double, adjusted_gap double")
+
+
+PAYROLL_RESTATEMENTS_SQL = f"""
+WITH {EMPLOYEES_CTE},
+dated AS (SELECT id, salary, path, line_no, date_trunc('month', {_DATE_SQL})::DATE AS month, arrived_at FROM employees),
+months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM dated),
+used AS (
+  SELECT m.month, d.*, d.arrived_at IS NULL OR d.arrived_at < m.month + INTERVAL 1 MONTH AS closing
+  FROM months m JOIN dated d ON d.month <= m.month),
+latest AS (
+  SELECT month, id, arg_max(salary, (path, line_no)) AS now, arg_max(salary, (path, line_no)) FILTER (WHERE closing) AS then_
+  FROM (SELECT month, id, salary, path, line_no, closing FROM used) GROUP BY month, id)
+SELECT month, count(then_)::BIGINT AS closing_employees, coalesce(sum(then_), 0)::BIGINT AS closing_payroll,
+       count(*)::BIGINT AS current_employees, sum(now)::BIGINT AS current_payroll
+FROM latest GROUP BY month
+"""
+
+
+def _payroll_changes(dated: DataFrame, month: str, name: str) -> DataFrame:
+    """By how many employees and how much salary the payroll changes in each month, if a line counts from `month` on."""
+    best = dated.groupBy("id", month).agg(F.max(F.struct("path", "line_no", "salary")).alias("best"))
+    so_far = Window.partitionBy("id").orderBy(month)
+    latest = best.select("id", month, F.max("best").over(so_far.rowsBetween(Window.unboundedPreceding, 0))["salary"].alias("salary"))
+    before = F.lag("salary").over(so_far)
+    changes = latest.select(F.col(month).alias("month"), before.isNull().cast("long").alias("people"), (F.col("salary").cast("long") - F.coalesce(before, F.lit(0))).alias("pay"))
+    return changes.groupBy("month").agg(F.sum("people").alias(f"{name}_employees"), F.sum("pay").alias(f"{name}_payroll"))
+
+
+def payroll_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's payroll as it looked when the month closed, and with the lines that arrived later.
+
+    A line counts from its business month on, and in the closing figures from the month it arrived
+    in if that is later.  Every employee adds a change to the months in which their latest salary
+    changes, and a payroll is the sum of all changes so far, so no month goes through all employees.
+    """
+    lines = parse_employees(read_lines(spark, data_dir, "emp_lines"), keep=("path", "line_no", "arrived_at"))
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))  # in UTC
+    month = F.trunc(business_date("path"), "month")
+    dated = lines.select("id", "path", "line_no", "salary", month.alias("month"), F.greatest(month, F.trunc(arrived, "month")).alias("known"))
+    ends = dated.agg(F.min("month").alias("first"), F.max("month").alias("last")).where(F.col("first").isNotNull())
+    months = ends.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    changes = months.join(_payroll_changes(dated, "known", "closing"), "month", "left").join(_payroll_changes(dated, "month", "current"), "month", "left")
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)  # a row a month
+    columns = ("closing_employees", "closing_payroll", "current_employees", "current_payroll")
+    return changes.select("month", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in columns])

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordflow.functions import field_or_empty, split_literal, strip_cr
+from recordflow.functions import field, field_or_empty, split_literal, strip_cr
 from recordflow.operators import joined_line, lookup_join, read_text_lines, write_text
+from recordflow.operators.components import smallest_connected
 from recordflow.operators.joins import broadcast_if_small
-from recordflow.operators.parsing import typed_rows
+from recordflow.operators.parsing import typed_rows, with_column_once
 from recordflow.plans.sql import DEPARTMENTS_CTE, STAFF_CTE, strip_cr_sql
 from recordflow.session import new_output_dir
 from recordflow.sources import (
@@ -304,3 +305,26 @@ def typed_staff_load(
     loaded = spark.read.schema(rows.schema).parquet(f"{out}/rows").withColumn("problem", F.lit(None).cast("string"))
     refused = spark.read.schema(quarantine.schema).parquet(f"{out}/quarantine").drop("line")
     return loaded.unionByName(refused, allowMissingColumns=True)
+
+
+STAFF_IDENTITIES_SQL = f"""
+WITH RECURSIVE split AS (SELECT string_split({strip_cr_sql('line')}, chr(9)) AS fs FROM staff_lines),
+listed AS (SELECT DISTINCT fs[1] AS id, fs[2] AS name, fs[5] AS hired FROM split WHERE len(fs) >= 5 AND fs[1] <> '' AND fs[2] <> '' AND fs[5] <> ''),
+same AS (SELECT DISTINCT a.id, b.id AS other FROM listed a JOIN listed b USING (name, hired)),
+reached AS (SELECT id, id AS other FROM listed UNION SELECT r.id, s.other FROM reached r JOIN same s ON r.other = s.id),
+people AS (SELECT id, min(other) AS person_id FROM reached GROUP BY id)
+SELECT id, person_id, count(*) OVER (PARTITION BY person_id)::BIGINT AS ids FROM people
+"""
+
+
+def staff_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staff id with the one person it stands for: the smallest id among those that agree in name and hire date.
+
+    Agreement carries over from id to id.  Lines without an id, name or hire date don't count.
+    """
+    fields = split_literal(strip_cr(F.col("line")), "\t", 6)
+    rows = with_column_once(read_lines(spark, data_dir, "staff_lines").select("line"), "f", fields).where(F.size("f") >= 5)
+    listed = rows.select(*[field(F.col("f"), i).alias(n) for i, n in ((1, "id"), (2, "name"), (5, "hired"))])
+    listed = listed.where((F.col("id") != "") & (F.col("name") != "") & (F.col("hired") != ""))
+    people = smallest_connected(listed.select("id", F.struct("name", "hired").alias("identity")), "id", "identity").withColumnRenamed("smallest", "person_id")
+    return people.join(people.groupBy("person_id").agg(F.count(F.lit(1)).alias("ids")), "person_id").select("id", "person_id", "ids")

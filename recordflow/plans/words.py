@@ -13,10 +13,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators import read_text_lines, split_key_value, term_count, top_k_with_rank, word_counts, write_text
+from recordflow.functions import split_tokens
+from recordflow.operators import read_text_lines, split_key_value, term_count, top_k_with_rank, with_column_once, word_counts, write_text
+from recordflow.operators.joins import broadcast_if_small
 from recordflow.operators.tokens import explode_tokens
 from recordflow.plans.sql import WHITESPACE_TOKENS_SQL, strip_cr_sql
-from recordflow.session import new_output_dir
+from recordflow.session import ensure_checkpoint_dir, new_output_dir
 from recordflow.sources import read_lines
 
 # The comma token counted by the term jobs.
@@ -183,3 +185,50 @@ def text_file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(n_files) / F.col("files")))
     best = Window.partitionBy("path").orderBy(F.round("score", 9).desc(), "word")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= KEYWORDS).select("path", "rank", "word", "n", "files", "score")
+
+
+# Size of the collocation report, and the decimals to which scores are told apart.
+COLLOCATIONS_K = 100
+SCORE_DECIMALS = 6
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH tokens AS (SELECT {WHITESPACE_TOKENS_SQL} AS w FROM text_lines),
+pairs AS (SELECT unnest(w[:-2]) AS first, unnest(w[2:]) AS second FROM tokens WHERE len(w) > 1),
+counted AS (SELECT first, second, count(*) AS n FROM pairs GROUP BY ALL),
+margins AS (
+  SELECT *, (sum(n) OVER (PARTITION BY first))::DOUBLE AS a, (sum(n) OVER (PARTITION BY second))::DOUBLE AS b, (sum(n) OVER ())::DOUBLE AS t
+  FROM counted),
+cells AS (
+  SELECT *, [[n, a * b / t], [a - n, a * (t - b) / t], [b - n, (t - a) * b / t], [t - a - b + n, (t - a) * (t - b) / t]] AS c
+  FROM margins WHERE n > a * b / t),
+scored AS (SELECT first, second, n, 2 * list_sum(list_transform(c, lambda x: CASE WHEN x[1] > 0 THEN x[1] * ln(x[1] / x[2]) ELSE 0 END)) AS score FROM cells)
+SELECT row_number() OVER (ORDER BY round(score, {SCORE_DECIMALS}) DESC, first, second)::INTEGER AS rank, first, second, n::BIGINT AS n, score
+FROM scored ORDER BY rank LIMIT {COLLOCATIONS_K}
+"""
+
+
+def collocations(lines: DataFrame, k: int = COLLOCATIONS_K) -> DataFrame:
+    """The `k` pairs of neighbouring words with the highest log-likelihood ratio: `rank`, `first`, `second`, `n`, `score`.
+
+    Only pairs that stand together more often than chance would have it take part.  Scores
+    that agree to six decimals are ties, which rank by the words.
+    """
+    words = with_column_once(lines.select("line"), "w", split_tokens("line")).where(F.size("w") > 1)
+    n_pairs = F.size("w") - 1
+    pairs = words.select(F.inline(F.arrays_zip(F.slice("w", F.lit(1), n_pairs).alias("first"), F.slice("w", F.lit(2), n_pairs).alias("second"))))
+    counted = pairs.toDF("first", "second").groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    ensure_checkpoint_dir(lines.sparkSession)
+    counted = counted.checkpoint()  # read for the pairs, both words' totals and the grand total
+    margin = lambda word, name: broadcast_if_small(counted.groupBy(word).agg(F.sum("n").cast("double").alias(name)))
+    known = counted.join(margin("first", "a"), "first").join(margin("second", "b"), "second")
+    n, a, b, t = F.col("n"), F.col("a"), F.col("b"), F.lit(float(counted.agg(F.sum("n")).first()[0] or 0))
+    cells = ((n, a * b / t), (a - n, a * (t - b) / t), (b - n, (t - a) * b / t), (t - a - b + n, (t - a) * (t - b) / t))
+    score = 2 * sum((F.when(seen > 0, seen * F.log(seen / chance)).otherwise(0.0) for seen, chance in cells), F.lit(0.0))
+    scored = known.where(n > a * b / t).select("first", "second", "n", score.alias("score"))
+    ranked = top_k_with_rank(scored, [F.round("score", SCORE_DECIMALS).desc(), F.col("first"), F.col("second")], k)
+    return ranked.select("rank", "first", "second", "n", "score")
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 pairs of neighbouring words that belong together most clearly."""
+    return collocations(_text(spark, data_dir))

@@ -13,6 +13,7 @@ from recordflow.streaming.jobs import (
     stream_gender_counts,
     stream_max_per_band,
     stream_record_quarantine,
+    stream_salary_alerts,
     stream_staff_enrichment,
     stream_term_count,
     stream_validity_counts,
@@ -35,6 +36,7 @@ __all__ = [
     "stream_gender_counts",
     "stream_max_per_band",
     "stream_record_quarantine",
+    "stream_salary_alerts",
     "stream_staff_enrichment",
     "stream_term_count",
     "stream_validity_counts",

@@ -23,16 +23,19 @@ the results require; on a cluster the RocksDB state store keeps it on disk.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from recordflow.functions import assign_band, split_tokens, strip_cr
 from recordflow.operators import explode_tokens, lookup_join, parse_employees, with_verdict
 from recordflow.operators.records import COUNT_LABELS, TAG_LABELS
 from recordflow.plans.records import CLEAN_OUTPUT, QUARANTINE_OUTPUT
+from recordflow.plans.sql import EMPLOYEES_CTE
 from recordflow.plans.staff import STAFF_FIELD_NAMES, staff_fields
 from recordflow.sources import LINE_TABLE_SCHEMA
 from recordflow.streaming.upsert import BATCH_COLUMN, LatestRowTable
@@ -42,6 +45,10 @@ from recordflow.streaming.upsert import BATCH_COLUMN, LatestRowTable
 # planning and commit cost), small enough to bound one batch's work.
 FILES_PER_TRIGGER = 1000
 
+# Change of a salary, in percent of the old one, above which an alert is raised.
+ALERT_PERCENT = 20
+ALERT_SCHEMA = "id string, path string, line_no bigint, old_salary int, new_salary int"
+
 
 def landed_lines(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A stream of the line files in `landing_dir`, oldest first, `files_per_trigger` per batch."""
@@ -179,6 +186,50 @@ def stream_current_employees(lines: DataFrame, out_dir: str, checkpoint_dir: str
     run_until_caught_up(emps.writeStream.foreachBatch(merge), checkpoint_dir, "streaming_employee_current")
 
 
+# Salary alerts ----------------------------------------------------------------------
+
+SALARY_ALERTS_SQL = f"""
+WITH {EMPLOYEES_CTE},
+arrivals AS (
+  SELECT *, max(ROW(path, line_no)) OVER (PARTITION BY id ORDER BY arrived_at NULLS FIRST, path, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS current
+  FROM employees),
+versions AS (
+  SELECT *, lag(salary) OVER (PARTITION BY id ORDER BY arrived_at NULLS FIRST, path, line_no) AS old_salary
+  FROM arrivals WHERE current IS NULL OR ROW(path, line_no) > current)
+SELECT id, path, line_no, old_salary, salary AS new_salary FROM versions
+WHERE 100 * abs(salary::BIGINT - old_salary) > {ALERT_PERCENT} * abs(old_salary::BIGINT)
+"""
+
+
+def stream_salary_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: str, percent: int = ALERT_PERCENT) -> None:
+    """Append an alert when an arriving line moves an employee's salary by more than `percent` of the old one.
+
+    Spark's state store keeps each id's current line.  An arriving line replaces it only if it
+    comes later in (path, line_no) order, so late files raise nothing.  Lines of one batch are
+    taken in order of arrival, so as long as files land whole and in that order, the alerts
+    don't depend on how they are batched.
+    """
+
+    def alerts(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        current = state.getOption
+        found = []
+        arriving = pd.concat(frames).sort_values(["arrived", "path", "line_no"])
+        for path, line_no, salary in zip(arriving["path"], arriving["line_no"].tolist(), arriving["salary"].tolist()):
+            if current is not None:
+                if (path, line_no) <= tuple(current[:2]):
+                    continue
+                if 100 * abs(salary - current[2]) > percent * abs(current[2]):
+                    found.append((key[0], path, line_no, current[2], salary))
+            current = path, line_no, salary
+        state.update(current)
+        yield pd.DataFrame(found, columns=["id", "path", "line_no", "old_salary", "new_salary"])
+
+    arrived = F.coalesce(F.unix_micros("arrived_at"), F.lit(-(1 << 63)))  # the bulk load came first
+    emps = parse_employees(lines, keep=("path", "line_no", "arrived_at")).select("id", "path", "line_no", "salary", arrived.alias("arrived"))
+    changed = emps.groupBy("id").applyInPandasWithState(alerts, ALERT_SCHEMA, "path string, line_no bigint, salary int", "append", GroupStateTimeout.NoTimeout)
+    append_rows(changed, out_dir, checkpoint_dir, "streaming_salary_alerts")
+
+
 # Row outputs -------------------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from recordflow.plans import employees, feeds, payroll, probes, records, staff, text_files, words
+from recordflow.plans import employees, feeds, landing, payroll, probes, records, staff, text_files, words
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -63,7 +63,12 @@ CASES = {
     "employee_salary_history": (payroll.employee_salary_history, payroll.EMPLOYEE_SALARY_HISTORY_SQL),
     "payroll_staff_reconciliation": (payroll.payroll_staff_reconciliation, payroll.PAYROLL_STAFF_RECONCILIATION_SQL),
     "monthly_department_payroll": (payroll.monthly_department_payroll, payroll.MONTHLY_DEPARTMENT_PAYROLL_SQL),
+    "staff_identities": (staff.staff_identities, staff.STAFF_IDENTITIES_SQL),
     "typed_staff_load": (staff.typed_staff_load, staff.TYPED_STAFF_LOAD_SQL),
+    "daily_landing_files": (landing.daily_landing_files, landing.DAILY_LANDING_FILES_SQL),
+    "feed_column_profile": (landing.feed_column_profile, landing.FEED_COLUMN_PROFILE_SQL),
+    "payroll_restatements": (payroll.payroll_restatements, payroll.PAYROLL_RESTATEMENTS_SQL),
+    "word_collocations": (words.word_collocations, words.WORD_COLLOCATIONS_SQL),
     "record_line_duplicates": (feeds.record_line_duplicates, feeds.RECORD_LINE_DUPLICATES_SQL),
 }
 

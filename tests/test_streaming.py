@@ -9,6 +9,8 @@ import tempfile
 from collections import Counter
 from datetime import datetime
 
+import pytest
+
 from recordflow.sources import LINE_TABLE_SCHEMA
 from recordflow.streaming import (
     LatestRowTable,
@@ -18,6 +20,7 @@ from recordflow.streaming import (
     read_appended,
     stream_current_employees,
     stream_distinct_tagged,
+    stream_salary_alerts,
     stream_word_counts,
     word_count_table,
 )
@@ -93,3 +96,19 @@ def test_word_counts_over_a_backlog_in_one_file_per_batch(spark):
     assert got == dict(want)
     # Each delivery holds words, so at least one batch per delivery published counts.
     assert len([p for p in os.listdir(f"{out}/0") if p.startswith("batch_id=")]) >= len(DELIVERIES)
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 1000])
+def test_salary_alerts_follow_arrival_and_business_order(spark, files_per_trigger):
+    """The people are made up.  A late file with an older date raises nothing, and small changes don't either."""
+    landing, out, checkpoint = folders()
+    arrivals = [
+        [("/e/dt=2026-02-01/a.csv", 1, "7,Ann,30,f,1000", None), ("/e/dt=2026-02-01/a.csv", 2, "8,Bo,30,m,-10", None)],
+        [("/e/dt=2026-03-01/b.csv", 1, "7,Ann,30,f,1200", datetime(2026, 3, 1)), ("/e/dt=2026-03-01/b.csv", 2, "7,Ann,30,f,1441", datetime(2026, 3, 1))],
+        [("/e/dt=2026-01-01/c.csv", 1, "7,Ann,29,f,1", datetime(2026, 3, 20)), ("/e/dt=2026-04-01/d.csv", 1, "8,Bo,30,m,-7", datetime(2026, 4, 1))],
+    ]
+    for rows in arrivals:
+        spark.createDataFrame(rows, LINE_TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)  # files land whole
+        stream_salary_alerts(landed_lines(spark, landing, files_per_trigger), out, checkpoint)
+    got = sorted(tuple(r) for r in read_appended(spark, out).select("id", "path", "line_no", "old_salary", "new_salary").collect())
+    assert got == [("7", "/e/dt=2026-03-01/b.csv", 2, 1200, 1441), ("8", "/e/dt=2026-04-01/d.csv", 1, -10, -7)]
