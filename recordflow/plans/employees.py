@@ -316,14 +316,17 @@ def employee_current_upsert(spark: SparkSession, data_dir: str, table_dir: str |
     folder = table_dir or new_output_dir(spark, "employee_current")
     table, applied = current_employee_table(f"{folder}/rows"), f"{folder}/applied"
     lines = _emp_lines(spark, data_dir)
+    # A file's lines may lack an arrival time in part, so the list tells both deliveries of a file apart.
+    schema = "path string, bulk boolean, batch_id int"
     # An empty first entry makes the list of merged files readable before there are any.
-    spark.createDataFrame([], "path string, batch_id int").write.mode("append").parquet(applied)
-    last = spark.read.schema("path string, batch_id int").parquet(applied).agg(F.max("batch_id")).first()[0]
-    for batch_id, due in enumerate((F.col("arrived_at").isNull(), F.col("arrived_at").isNotNull()), 0 if last is None else last + 1):
-        merged = spark.read.schema("path string, batch_id int").parquet(applied).select("path")
-        new = lines.where(due).join(broadcast_if_small(merged.distinct()), "path", "left_anti")
+    spark.createDataFrame([], schema).write.mode("append").parquet(applied)
+    last = spark.read.schema(schema).parquet(applied).agg(F.max("batch_id")).first()[0]
+    for batch_id, bulk in enumerate((True, False), 0 if last is None else last + 1):
+        merged = spark.read.schema(schema).parquet(applied).where(F.col("bulk") == bulk).select("path")
+        due = lines.where(F.col("arrived_at").isNull() == bulk)
+        new = due.join(broadcast_if_small(merged.distinct()), "path", "left_anti")
         table.merge(parse_employees(new, keep=("path", "line_no")), batch_id)
-        new.select("path", F.lit(batch_id).alias("batch_id")).distinct().write.mode("append").parquet(applied)
+        new.select("path", F.lit(bulk).alias("bulk"), F.lit(batch_id).alias("batch_id")).distinct().write.mode("append").parquet(applied)
     return table.current(spark).select("id", *CURRENT_EMPLOYEE_VALUES)
 
 
