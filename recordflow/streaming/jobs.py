@@ -213,8 +213,8 @@ def stream_salary_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: str, pe
     def alerts(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         current = state.getOption
         found = []
-        arriving = pd.concat(frames).sort_values(["arrived", "path", "line_no"])
-        for path, line_no, salary in zip(arriving["path"], arriving["line_no"].tolist(), arriving["salary"].tolist()):
+        # Most ids have a line or two, for which sorting a frame would take far longer than the rest.
+        for _, path, line_no, salary in sorted(row for f in frames for row in zip(*(f[c].tolist() for c in ("arrived", "path", "line_no", "salary")))):
             if current is not None:
                 if (path, line_no) <= tuple(current[:2]):
                     continue
@@ -222,7 +222,8 @@ def stream_salary_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: str, pe
                     found.append((key[0], path, line_no, current[2], salary))
             current = path, line_no, salary
         state.update(current)
-        yield pd.DataFrame(found, columns=["id", "path", "line_no", "old_salary", "new_salary"])
+        if found:
+            yield pd.DataFrame(found, columns=["id", "path", "line_no", "old_salary", "new_salary"])
 
     arrived = F.coalesce(F.unix_micros("arrived_at"), F.lit(-(1 << 63)))  # the bulk load came first
     emps = parse_employees(lines, keep=("path", "line_no", "arrived_at")).select("id", "path", "line_no", "salary", arrived.alias("arrived"))
