@@ -8,6 +8,7 @@ from recordflow.streaming.jobs import (
     gender_count_table,
     landed_lines,
     read_appended,
+    salary_alerts,
     stream_current_employees,
     stream_distinct_tagged,
     stream_gender_counts,
@@ -31,6 +32,7 @@ __all__ = [
     "gender_count_table",
     "landed_lines",
     "read_appended",
+    "salary_alerts",
     "stream_current_employees",
     "stream_distinct_tagged",
     "stream_gender_counts",

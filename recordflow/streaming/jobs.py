@@ -23,13 +23,11 @@ the results require; on a cluster the RocksDB state store keeps it on disk.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from recordflow.functions import assign_band, split_tokens, strip_cr
 from recordflow.operators import explode_tokens, lookup_join, parse_employees, with_verdict
@@ -201,34 +199,66 @@ WHERE 100 * abs(salary::BIGINT - old_salary) > {ALERT_PERCENT} * abs(old_salary:
 """
 
 
+def current_salary_table(out_dir: str) -> LatestRowTable:
+    """One row per id: the salary line latest in (path, line_no) order of those that have arrived."""
+    return LatestRowTable(f"{out_dir}/current", ["id"], ["path", "line_no", "salary"], ["path", "line_no"])
+
+
 def stream_salary_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: str, percent: int = ALERT_PERCENT) -> None:
     """Append an alert when an arriving line moves an employee's salary by more than `percent` of the old one.
 
-    Spark's state store keeps each id's current line.  An arriving line replaces it only if it
-    comes later in (path, line_no) order, so late files raise nothing.  Lines of one batch are
-    taken in order of arrival, so as long as files land whole and in that order, the alerts
-    don't depend on how they are batched.
-    """
-
-    def alerts(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current = state.getOption
-        found = []
-        # Most ids have a line or two, for which sorting a frame would take far longer than the rest.
-        for _, path, line_no, salary in sorted(row for f in frames for row in zip(*(f[c].tolist() for c in ("arrived", "path", "line_no", "salary")))):
-            if current is not None:
-                if (path, line_no) <= tuple(current[:2]):
-                    continue
-                if 100 * abs(salary - current[2]) > percent * abs(current[2]):
-                    found.append((key[0], path, line_no, current[2], salary))
-            current = path, line_no, salary
-        state.update(current)
-        if found:
-            yield pd.DataFrame(found, columns=["id", "path", "line_no", "old_salary", "new_salary"])
+    An arriving line replaces an id's current line only if it comes later in (path, line_no)
+    order, so late files raise nothing.  Lines of one batch are taken in order of arrival, so as
+    long as files land whole and in that order, the alerts don't depend on how they are batched.
 
+    A batch writes its alerts before it moves the current lines on.  If it is replayed after a
+    failure, it therefore finds the same alerts again or none; `salary_alerts` reads each once.
+    """
+    table = current_salary_table(out_dir)
     arrived = F.coalesce(F.unix_micros("arrived_at"), F.lit(-(1 << 63)))  # the bulk load came first
     emps = parse_employees(lines, keep=("path", "line_no", "arrived_at")).select("id", "path", "line_no", "salary", arrived.alias("arrived"))
-    changed = emps.groupBy("id").applyInPandasWithState(alerts, ALERT_SCHEMA, "path string, line_no bigint, salary int", "append", GroupStateTimeout.NoTimeout)
-    append_rows(changed, out_dir, checkpoint_dir, "streaming_salary_alerts")
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            if batch_id == 0:
+                table.merge(rows.limit(0), batch_id)  # gives a new table its schema
+            changed = _replaced_salaries(rows, table.current(batch.sparkSession))
+            old, new = F.col("old_salary").cast("long"), F.col("new_salary").cast("long")
+            alerts = changed.where(100 * F.abs(new - old) > percent * F.abs(old))
+            alerts.write.mode("append").parquet(f"{out_dir}/alerts")
+            table.merge(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    run_until_caught_up(emps.writeStream.foreachBatch(raise_alerts), checkpoint_dir, "streaming_salary_alerts")
+
+
+def _replaced_salaries(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """The arriving rows that replace their id's current line, each with the salary before it.
+
+    Each file is first reduced to one row per id, so an id with very many lines is ordered by
+    file in one task and by line in as many tasks as it has files.
+    """
+    version = F.struct("path", "line_no", "salary")
+    file = ["id", "arrived", "path"]
+    earlier_files = Window.partitionBy("id").orderBy("arrived", "path").rowsBetween(Window.unboundedPreceding, -1)
+    before_file = (
+        rows.groupBy(file)
+        .agg(F.max(version).alias("last"))
+        .join(current.select("id", version.alias("stored")), "id", "left")
+        .select(*file, F.greatest("stored", F.max("last").over(earlier_files)).alias("before_file"))
+    )
+    earlier_lines = Window.partitionBy(file).orderBy("line_no")
+    old = rows.join(before_file, file).withColumn("old", F.greatest("before_file", F.lag(version).over(earlier_lines)))
+    return old.where(F.struct("path", "line_no") > F.struct("old.path", "old.line_no")).select(
+        "id", "path", "line_no", F.col("old.salary").alias("old_salary"), F.col("salary").alias("new_salary")
+    )
+
+
+def salary_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every alert raised so far, once."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/alerts").distinct()
 
 
 # Row outputs -------------------------------------------------------------------------

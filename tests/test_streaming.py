@@ -18,6 +18,7 @@ from recordflow.streaming import (
     current_rows,
     landed_lines,
     read_appended,
+    salary_alerts,
     stream_current_employees,
     stream_distinct_tagged,
     stream_salary_alerts,
@@ -110,5 +111,29 @@ def test_salary_alerts_follow_arrival_and_business_order(spark, files_per_trigge
     for rows in arrivals:
         spark.createDataFrame(rows, LINE_TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)  # files land whole
         stream_salary_alerts(landed_lines(spark, landing, files_per_trigger), out, checkpoint)
-    got = sorted(tuple(r) for r in read_appended(spark, out).select("id", "path", "line_no", "old_salary", "new_salary").collect())
+    got = sorted(tuple(r) for r in salary_alerts(spark, out).collect())
     assert got == [("7", "/e/dt=2026-03-01/b.csv", 2, 1200, 1441), ("8", "/e/dt=2026-04-01/d.csv", 1, -10, -7)]
+
+
+@pytest.mark.parametrize("stop", ["before the merge", "after the merge"])
+def test_salary_alerts_survive_a_stop_within_a_batch(spark, monkeypatch, stop):
+    """The people are made up.  The stopped batch runs again; each alert still counts once."""
+    landing, out, checkpoint = folders()
+    months = [[(f"/e/dt=2026-0{m}-01/a.csv", i, f"{i % 2},Ann,30,f,{m * 1000 + 300 * i}", datetime(2026, m, 1)) for i in range(4)] for m in (1, 2)]
+    merge = LatestRowTable.merge
+
+    def stopping(self, rows, batch_id):
+        if batch_id == 0 or stop == "after the merge":
+            merge(self, rows, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped")
+
+    for number, rows in enumerate(months):
+        spark.createDataFrame(rows, LINE_TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        if number == 1:
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+                patch.setattr(LatestRowTable, "merge", stopping)
+                stream_salary_alerts(landed_lines(spark, landing), out, checkpoint)
+        stream_salary_alerts(landed_lines(spark, landing), out, checkpoint)
+    got = sorted((r.path[6:13], r.line_no, r.old_salary, r.new_salary) for r in salary_alerts(spark, out).collect())
+    assert got == [("2026-01", 2, 1000, 1600), ("2026-01", 3, 1300, 1900), ("2026-02", 0, 1600, 2000), ("2026-02", 1, 1900, 2300), ("2026-02", 2, 2000, 2600), ("2026-02", 3, 2300, 2900)]
