@@ -15,8 +15,10 @@ Two texts link when the Jaccard similarity of their sets of word n-grams reaches
    set travels there and is compared with the members on all n-grams.
 4. The links' connected components are the classes of near duplicates.
 
-Equal sets are one set throughout, so copies cost nothing.  A large group is opened
-in blocks, each pair of blocks in a task of its own.
+Equal sets are one set throughout, so copies cost nothing.  A large group is opened in
+blocks.  Each block is compared within itself and with one set of the group, its lead.  Sets
+connected to the lead are in one class already; only the others are then compared across
+blocks.  So a group of near copies takes work in proportion to its size.
 
 Defined cases: a null text or one without words has an empty set and links with
 nothing; a text with fewer words than an n-gram is one n-gram; rows with the same
@@ -193,30 +195,43 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     unions = matrix.join(groups, "set_id").select("part", "group").distinct()
     visits = matrix.join(groups.withColumnRenamed("group", "own"), "set_id").join(unions, "part").where(F.col("group") < F.col("own"))
     opened = written(groups.select("set_id", "group").union(visits.select("set_id", "group").distinct()), "opened-groups")
-    blocks = opened.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    cells = (
-        opened.join(blocks, "group")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .groupBy("set_id")
-        .agg(F.collect_list(F.struct("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))).alias("cells"))
-    )
-    # One text stands for each set; its n-grams are made again rather than kept for all texts.
-    chosen = sets.groupBy("set_id").agg(F.min(F.struct("content", "key")).alias("one")).join(cells, "set_id")
-    chosen = written(chosen.select("set_id", F.col("one.content").alias("_content"), F.col("one.key").alias("_key"), "cells"), "compared-sets")
-    compared = texts.join(broadcast_if_small(chosen), (F.col("content") == F.col("_content")) & F.col("key").eqNullSafe(F.col("_key")))
-    compared = with_text_columns(compared.select("text", "set_id", "cells"), "text", ngrams, StructType([StructField("ngrams", BinaryType())]))
-
     def compare(cell: pa.Table) -> pa.Table:
         names, first = np.unique(cell["set_id"].to_numpy(), return_index=True)
         grams = cell["ngrams"]
         root = linked_in_block([np.frombuffer(grams[int(i)].as_py(), dtype=np.uint64) for i in first], least)
-        return pa.table({"a": names, "b": names[root]})
+        return pa.table({"group": cell["group"].take(np.zeros(len(names), dtype=np.int64)), "a": names, "b": names[root]})
 
     compare.__annotations__ = {"cell": pa.Table, "return": pa.Table}
-    links = compared.select("set_id", "ngrams", F.inline("cells")).groupBy("group", "low", "high").applyInArrow(compare, "a long, b long")
-    classes = connected_components(links)
+
+    def compared(visits: DataFrame) -> DataFrame:
+        """Each set of a cell (`group`, `low`, `high`) as `a`, with the smallest set of its component there as `b`."""
+        cells = visits.groupBy("set_id").agg(F.collect_list(F.struct("group", "low", "high")).alias("cells"))
+        # One text stands for each set; its n-grams are made again rather than kept for all texts.
+        chosen = sets.groupBy("set_id").agg(F.min(F.struct("content", "key")).alias("one")).join(cells, "set_id")
+        chosen = written(chosen.select("set_id", F.col("one.content").alias("_content"), F.col("one.key").alias("_key"), "cells"), "compared-sets")
+        found = texts.join(broadcast_if_small(chosen), (F.col("content") == F.col("_content")) & F.col("key").eqNullSafe(F.col("_key")))
+        found = with_text_columns(found.select("text", "set_id", "cells"), "text", ngrams, StructType([StructField("ngrams", BinaryType())]))
+        cells = found.select("set_id", "ngrams", F.inline("cells")).groupBy("group", "low", "high")
+        return written(cells.applyInArrow(compare, "group long, a long, b long"), "set-links")
+
+    zero, block = F.lit(0).cast("long"), lambda count: F.pmod(F.xxhash64("set_id"), count)
+    groups = opened.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("lead")).where(F.col("n") > 1)
+    groups = groups.withColumn("blocks", F.ceil(F.col("n") / BLOCK_SETS))
+    everywhere = F.sequence(zero, F.col("blocks") - 1)
+    own = F.when(F.col("set_id") == F.col("lead"), everywhere).otherwise(F.array(block(F.col("blocks"))))
+    links = compared(opened.join(groups, "group").select("set_id", "group", F.explode(own).alias("low")).withColumn("high", F.col("low")))
+
+    # The smallest name of a component that holds the lead is the lead's.
+    members = links.join(groups.where(F.col("blocks") > 1), "group").select("group", "lead", F.col("a").alias("set_id"), (F.col("b") == F.col("lead")).alias("led"))
+    others = members.groupBy("group").agg(*(F.ceil(F.count_if(c) / BLOCK_SETS).alias(n) for n, c in (("apart", ~F.col("led")), ("with_lead", F.col("led")))))
+    members = members.where(F.col("set_id") != F.col("lead")).join(others.where(F.col("apart") > 0), "group")
+    place = F.when(F.col("led"), F.col("apart") + block(F.col("with_lead"))).otherwise(block(F.col("apart")))
+    last = F.col("apart") + F.when(F.col("led"), 0).otherwise(F.col("with_lead")) - 1
+    pairs = members.withColumn("place", place).withColumn("other", F.explode(F.sequence(zero, last)))
+    pairs = written(pairs.select("set_id", "group", F.least("place", "other").alias("low"), F.greatest("place", "other").alias("high")), "block-pairs")
+    if not pairs.isEmpty():
+        links = links.union(compared(pairs))
+    classes = connected_components(links.select("a", "b"))
     named = sets.select("key", "n_shingles", "set_id").join(classes.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
     named = named.withColumn("class", F.coalesce("component", "set_id"))
     least_key = named.groupBy("class").agg(F.min("key").alias("least_key"))
