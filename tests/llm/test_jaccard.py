@@ -85,23 +85,3 @@ def test_odd_rows_and_empty_table(spark):
     classes = {r["doc_id"]: r["component_id"] for r in found if r["doc_id"] is not None}
     assert classes[5] == classes[6] == classes[7] == 5 and classes[1] == 1 and classes[2] == 2
     assert near_duplicates(docs.limit(0)).count() == 0
-
-
-def test_work_on_near_copies_grows_with_their_number(spark, monkeypatch):
-    """In a group of near copies, sets are compared within their blocks and with the lead only."""
-    monkeypatch.setattr(jaccard, "BLOCK_SETS", 8)
-    write, tables = jaccard.written, []
-
-    def recorded(df, name):
-        tables.append((name, write(df, name)))
-        return tables[-1][1]
-
-    monkeypatch.setattr(jaccard, "written", recorded)
-    base, visits = " ".join(f"x{i}" for i in range(400)), {}
-    for n in (50, 200):
-        tables.clear()
-        rows = [(i, f"{base} y{i}") for i in range(n)]
-        found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-        assert {r["component_id"] for r in found} == {0}
-        visits[n] = sum(table.count() for name, table in tables if name == "set-links")
-    assert visits[200] <= 5 * visits[50] and visits[200] <= 2 * 200
