@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from recordflow.llm import phrases as mining
 from recordflow.llm.phrases import best_phrases, phrase_counts
 from tests.llm.odd_rows import odd_documents
 
@@ -70,6 +71,16 @@ def test_counts_do_not_depend_on_the_groups(spark, budget):
     assert [r["total"] for r in totals.collect()] == [total]
 
 
+@pytest.mark.parametrize("budget", [20, 500])
+def test_groups_return_each_frequent_phrase_once(spark, monkeypatch, budget):
+    rows = [(text, "en") for text, _ in made_up_rows()]
+    found, nodes = [], mining.phrase_nodes
+    monkeypatch.setattr(mining, "phrase_nodes", lambda *given: found.append(nodes(*given)) or found[0])
+    phrase_counts(spark.createDataFrame(rows, "text string, lang string").repartition(3), least=10, budget=budget)
+    counts, _ = plain_counts([text for text, _ in rows])
+    assert sorted(r["n"] for r in found[0].collect()) == sorted(n for p, n in counts.items() if len(p) > 1 and n >= 10)
+
+
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     found = sorted(tuple(r) for r in best_phrases(docs, least=10).collect())
