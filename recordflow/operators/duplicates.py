daily_landing_files: work out per-file tables once instead of at every use

Symptom: merging the landing files read the line tables nine times and the written text four times.
Evidence: on 0.01 GB the job read 10,752,443 rows to write 812,000, in a plan with 29 exchanges. File fingerprints were computed twice, line counts had a pass of their own, and the table of file places was computed once to measure it and again to join it. Reading the text back did the same with its split counts.
Fix: checkpoint the fingerprints, the file places and the split places, which have a row per file or split, and take line counts from the fingerprints. resent_files accepts fingerprints that its caller already has.
Effect: at 1 GB of input CPU 1636 -> 1268 s, shuffle 3.12 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 15.93 -> 11.51 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7300 -> 5828 s, shuffle 18.57 -> 17.82 GB, spill 0.75 -> 0.58 GB, read 95.21 -> 68.74 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 772 -> 906 MB; with hot keys, at 1 GB of input CPU 1430 -> 1602 s, shuffle 3.12 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 15.93 -> 11.51 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -32,19 +32,22 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     )
 
 
-def resent_files(lines: DataFrame) -> DataFrame:
+def resent_files(lines: DataFrame, prints: DataFrame | None = None) -> DataFrame:
     """Files that are exact copies of another file: `path`, `original_path`, `lines`.
 
     Files are grouped by line count and two content hashes; the smallest path
-    of a group is its original.  The candidate pairs (at most one row per
-    file) are checkpointed so the fingerprint pass runs once, then each copy
-    is compared line by line with its one original only (never all pairs),
-    so no file that differs from its original is ever reported.  A copy
-    could be missed only if a different file with a smaller path matched
+    of a group is its original.  The fingerprints and the candidate pairs (at
+    most one row per file) are checkpointed so the fingerprint pass runs once,
+    then each copy is compared line by line with its one original only (never
+    all pairs), so no file that differs from its original is ever reported.  A
+    copy could be missed only if a different file with a smaller path matched
     its line count and both 64-bit hashes.
+
+    A caller that needs the fingerprints too passes them as `prints`, checkpointed.
     """
     ensure_checkpoint_dir(lines.sparkSession)
-    prints = file_fingerprints(lines)
+    if prints is None:
+        prints = file_fingerprints(lines).checkpoint()
     originals = prints.groupBy("lines", "_h1", "_h2").agg(F.min("path").alias("original_path"))
     candidates = (
         prints.join(originals, ["lines", "_h1", "_h2"])

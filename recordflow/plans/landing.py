@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import split_literal, strip_cr
 from recordflow.functions.text import STRICT_INT_PATTERN
-from recordflow.operators import file_separator, resent_files
+from recordflow.operators import file_fingerprints, file_separator, resent_files
 from recordflow.operators.joins import broadcast_if_small
 from recordflow.plans.feeds import FEED_TABLES, business_date
 from recordflow.plans.sql import PROBES_CTE, strip_cr_sql
-from recordflow.session import new_output_dir
+from recordflow.session import ensure_checkpoint_dir, new_output_dir
 from recordflow.sources import PROBES_META_PATH, read_lines, read_table, sidecar_delimiter
 from recordflow.sources.text_folder import read_text_folder
 
@@ -43,7 +43,9 @@ def daily_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or new_output_dir(spark, "daily_landing_files")
     lines = reduce(DataFrame.union, [read_lines(spark, data_dir, t).select("path", "line_no", "line") for t in FEED_TABLES])
-    files = lines.groupBy("path").agg(F.count(F.lit(1)).alias("n")).join(resent_files(lines).select("path", "original_path"), "path", "left")
+    ensure_checkpoint_dir(spark)
+    prints = file_fingerprints(lines).checkpoint()  # read for the line counts and for the re-sent files
+    files = prints.select("path", F.col("lines").alias("n")).join(resent_files(lines, prints).select("path", "original_path"), "path", "left")
     named = files.select(
         "path",
         "n",
@@ -55,6 +57,7 @@ def daily_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None
     first = named.withColumn("first", F.min("path").over(Window.partitionBy(*_GROUP, "content"))).where(F.col("path") == F.col("first"))
     earlier = Window.partitionBy(*_GROUP).orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     placed = first.select("path", *_GROUP, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    placed = placed.checkpoint()  # a row per file; measured first, then joined
     merged = lines.join(broadcast_if_small(placed), "path").select(*_GROUP, (F.col("before") + F.col("line_no")).alias("place"), "line")
     ordered = merged.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "place")
     ordered.select(*_GROUP, "line").write.mode("errorifexists").option("lineSep", "\n").partitionBy(*_GROUP).text(out)

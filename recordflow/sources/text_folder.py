@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.joins import broadcast_if_small
-from recordflow.session import new_output_dir
+from recordflow.session import ensure_checkpoint_dir, new_output_dir
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,4 +38,6 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     splits = lines.groupBy("path", "split").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     places = splits.select("path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    ensure_checkpoint_dir(spark)
+    places = places.checkpoint()  # a row per split; measured first, then joined
     return lines.join(broadcast_if_small(places), ["path", "split"]).select("path", (F.col("id") + F.col("shift")).alias("line_no"), "line")

@@ -8,6 +8,7 @@ import hmac
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordflow.plans import landing
 
@@ -71,3 +72,38 @@ def test_one_file_per_feed_day_and_ending(spark, data_root, scratch):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         landing.daily_landing_files(spark, f"{data_root}/sf0.001", out)
     assert os.path.exists(f"{out}/_SUCCESS")
+
+
+def test_daily_files_read_the_lines_once_per_step(spark, scratch, monkeypatch):
+    """One pass for the fingerprints, one each for the copies and their originals, one to write; nulls, blank and repeated rows stay."""
+    day = "/landing/emp/dt=2026-01-01"
+    rows = {
+        "emp_lines": [
+            (f"{day}/a.csv", 1, "one"),
+            (f"{day}/a.csv", 2, None),
+            (f"{day}/b.csv", 1, "one"),
+            (f"{day}/b.csv", 2, None),
+            (f"{day}/c.csv", 1, "twice\r"),
+            (f"{day}/c.csv", 1, "twice\r"),
+            (f"{day}/d.csv", 1, ""),
+            (None, 1, "nowhere"),
+        ],
+        "staff_lines": [("/landing/staff/dt=2026-01-01/a.csv", 1, "one"), ("/landing/staff/dt=2026-01-01/a.csv", 2, None)],
+    }
+    folder = f"{scratch}/once"
+    for name in landing.FEED_TABLES:
+        spark.createDataFrame([(*r, None) for r in rows.get(name, [])], SCHEMA).write.parquet(f"{folder}/{name}.parquet")
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(line):
+        read.add(1)
+        return line
+
+    tables = landing.read_lines
+    monkeypatch.setattr(landing, "read_lines", lambda *a: tables(*a).withColumn("line", F.udf(seen, "string")("line")))
+    found = sorted((r["feed"], str(r["day"]), r["ending"], r["line_no"], r["line"]) for r in landing.daily_landing_files(spark, folder).collect())
+    emp = ["one", "", "twice\r", "twice\r", ""]
+    assert found == [("emp", "2026-01-01", "csv", i, line) for i, line in enumerate(emp, 1)] + [
+        ("staff", "2026-01-01", "csv", i, line) for i, line in enumerate(["one", ""], 1)
+    ]
+    assert 0 < read.value <= 4 * sum(map(len, rows.values()))

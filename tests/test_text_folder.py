@@ -43,3 +43,8 @@ def test_lines_keep_their_places(spark, folder, split_bytes):
 def test_words_of_plain_files(spark, folder):
     counts = {r["word"]: r["n"] for r in word_counts(read_text_folder(spark, folder)).collect()}
     assert counts["наука"] == 3000 and counts["first"] == 1
+
+
+def test_line_counts_of_splits_are_worked_out_once(spark, folder):
+    plan = read_text_folder(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
