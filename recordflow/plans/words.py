@@ -216,12 +216,17 @@ def collocations(lines: DataFrame, k: int = COLLOCATIONS_K) -> DataFrame:
     words = with_column_once(lines.select("line"), "w", split_tokens("line")).where(F.size("w") > 1)
     n_pairs = F.size("w") - 1
     pairs = words.select(F.inline(F.arrays_zip(F.slice("w", F.lit(1), n_pairs).alias("first"), F.slice("w", F.lit(2), n_pairs).alias("second"))))
-    counted = pairs.toDF("first", "second").groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    pairs = pairs.toDF("first", "second").select(F.concat_ws(" ", "first", "second").alias("pair"))  # one text takes less room in a shuffle than two
+    counted = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+    word = lambda at: F.substring_index("pair", " ", at)  # no word holds a space
     ensure_checkpoint_dir(lines.sparkSession)
-    counted = counted.checkpoint()  # read for the pairs, both words' totals and the grand total
-    margin = lambda word, name: broadcast_if_small(counted.groupBy(word).agg(F.sum("n").cast("double").alias(name)))
+    counted = counted.select(word(1).alias("first"), word(-1).alias("second"), "n").checkpoint()  # read for the words' totals and for the pairs
+    total = lambda place: F.sum(F.when(F.col("place") == place, F.col("n")))
+    places = counted.unpivot("n", ["first", "second"], "place", "word")
+    totals = places.groupBy("word").agg(total("first").alias("a"), total("second").alias("b")).checkpoint()  # measured, then joined for both words
+    margin = lambda place, name: broadcast_if_small(totals.dropna(subset=[name]).select(F.col("word").alias(place), F.col(name).cast("double")))
     known = counted.join(margin("first", "a"), "first").join(margin("second", "b"), "second")
-    n, a, b, t = F.col("n"), F.col("a"), F.col("b"), F.lit(float(counted.agg(F.sum("n")).first()[0] or 0))
+    n, a, b, t = F.col("n"), F.col("a"), F.col("b"), F.lit(float(totals.agg(F.sum("a")).first()[0] or 0))
     cells = ((n, a * b / t), (a - n, a * (t - b) / t), (b - n, (t - a) * b / t), (t - a - b + n, (t - a) * (t - b) / t))
     score = 2 * sum((F.when(seen > 0, seen * F.log(seen / chance)).otherwise(0.0) for seen, chance in cells), F.lit(0.0))
     scored = known.where(n > a * b / t).select("first", "second", "n", score.alias("score"))
