@@ -221,6 +221,7 @@ def stream_salary_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: str, pe
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
+            rows.count()  # fills the cache: the next step scans it twice at once, and executors would each read the files for it
             if batch_id == 0:
                 table.merge(rows.limit(0), batch_id)  # gives a new table its schema
             changed = _replaced_salaries(rows, table.current(batch.sparkSession))

@@ -16,6 +16,7 @@ from recordflow.streaming import (
     LatestRowTable,
     current_employee_table,
     current_rows,
+    jobs,
     landed_lines,
     read_appended,
     salary_alerts,
@@ -137,3 +138,19 @@ def test_salary_alerts_survive_a_stop_within_a_batch(spark, monkeypatch, stop):
         stream_salary_alerts(landed_lines(spark, landing), out, checkpoint)
     got = sorted((r.path[6:13], r.line_no, r.old_salary, r.new_salary) for r in salary_alerts(spark, out).collect())
     assert got == [("2026-01", 2, 1000, 1600), ("2026-01", 3, 1300, 1900), ("2026-02", 0, 1600, 2000), ("2026-02", 1, 1900, 2300), ("2026-02", 2, 2000, 2600), ("2026-02", 3, 2300, 2900)]
+
+
+def test_a_batch_is_kept_before_its_rows_are_compared(spark, monkeypatch):
+    """The comparison scans a batch twice at the same time; unless it is kept by then, executors read its files twice.  The people are made up."""
+    landing, out, checkpoint = folders()
+    deliver(spark, landing, [("/landing/emp/dt=2026-01-01/a.csv", 1, "7,Ann,30,f,100", None), ("/landing/emp/dt=2026-01-02/b.csv", 1, "7,Ann,30,f,200", None)])
+    compare, kept = jobs._replaced_salaries, []
+
+    def compared(rows, current):
+        kept.append(rows._jdf.queryExecution().withCachedData().cacheBuilder().isCachedColumnBuffersLoaded())
+        return compare(rows, current)
+
+    monkeypatch.setattr(jobs, "_replaced_salaries", compared)
+    stream_salary_alerts(landed_lines(spark, landing), out, checkpoint)
+    assert kept == [True]
+    assert [(r.old_salary, r.new_salary) for r in salary_alerts(spark, out).collect()] == [(100, 200)]
